@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.000001")))
     if isinstance(v, dt.datetime):
