@@ -123,3 +123,7 @@ CSV_SINK_SQL = f"WITH e AS ({ENRICHED_PLAYS_SQL_CTE})\nSELECT " + ", ".join(
     f"nullif({c}, '') AS {c}" if c in _TEXT_COLUMNS else c for c in ENRICHED_COLUMNS) + " FROM e"
 
 CATALOG_SCAN_SQL = CSV_SINK_SQL
+
+KPI_UPSERT_SQL = kpi_store.upsert_sql(DAILY_GENRE_KPIS_SQL, DEFAULT_RUN_TIME.strftime("%Y-%m-%d %H:%M:%S"))
+
+UNION_POSITIONAL_SQL = "SELECT * FROM play_events"

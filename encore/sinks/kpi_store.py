@@ -79,3 +79,21 @@ def lookup_kpis(store: DataFrame, date: str, track_genre: str | None = None) ->
 def lookup_kpis_in(spark: SparkSession, path: str, date: str, track_genre: str | None = None) -> DataFrame:
     """Lookup against the partitioned table: the date filter prunes to one partition folder."""
     return lookup_kpis(read_store(spark, path), date, track_genre)
+
+
+def upsert_sql(report_sql: str, run_time_literal: str) -> str:
+    """Reference SQL (DuckDB) of the store after upserting the report given as SQL."""
+    return f"""
+WITH report AS ({report_sql}),
+new AS (
+  SELECT CAST(created_date AS VARCHAR) AS date, track_genre, listen_count, unique_listeners,
+         total_listening_time,
+         CAST(CAST(avg_listening_time_per_user AS VARCHAR) AS DECIMAL(38, 6)) AS avg_listening_time_per_user,
+         coalesce(top_3, '') AS top_3_songs, coalesce(top_5_genres, '') AS top_5_genres,
+         TIMESTAMP '{run_time_literal}' AS updated_at
+  FROM report WHERE created_date IS NOT NULL AND track_genre IS NOT NULL
+)
+SELECT * FROM kpi_store k
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.date = k.date AND n.track_genre = k.track_genre)
+UNION ALL
+SELECT * FROM new"""
