@@ -44,7 +44,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def write_store(rows: DataFrame, path: str) -> None:
     """Replace the whole table with ``rows``."""
-    rows.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(path)
+    (rows.select(*STORE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("date").parquet(path))
 
 
 def _local(path: str) -> str | None:
@@ -59,7 +60,8 @@ def upsert_store(spark: SparkSession, path: str, new_rows: DataFrame, run_time:
     staging = run_folder(spark, "kpi-upsert-staging")
     touched = new.select("date").distinct()
     old = read_store(spark, path).join(touched, "date", "left_semi")
-    merge_kpis(old, new).write.mode("overwrite").partitionBy("date").parquet(staging)
+    (merge_kpis(old, new).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("date").parquet(staging))
     (read_store(spark, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
     local = _local(staging)
