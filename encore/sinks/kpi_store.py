@@ -1,12 +1,17 @@
-"""The KPI table: Parquet partitioned by ``date``, one row per (date, track_genre).
+"""The KPI table: Parquet partitioned by month, one row per (date, track_genre).
+
+The table holds days x genres rows, a few thousand a year, so a partition
+per day would mean thousands of tiny files; a month (the first seven
+characters of the date text, 'None' for the legacy undated rows) keeps
+files reasonably sized while a lookup of one day still reads one folder.
 
 An upsert replaces whole rows by key and leaves every other row alone,
-including the other genres of a touched date.  Only touched dates are read
-(a semi-join on the partition column prunes the rest), merged with the new
-rows, written to a staging folder and swapped in with a dynamic partition
-overwrite, so untouched partitions are never rewritten.  Applying the same
-rows twice yields the same table.  The swap is per partition, not atomic
-across dates, and assumes one writer at a time.
+including the other genres of a touched date.  Only touched months are
+read (partition pruning), merged with the new rows, written to a staging
+folder and swapped in with a dynamic partition overwrite, so untouched
+months are never rewritten.  Applying the same rows twice yields the same
+table.  The swap is per partition, not atomic across months, and assumes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ import shutil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from encore.schemas import KPI_KEYS, KPI_STORE
 from encore.session import run_folder
 
@@ -37,15 +44,28 @@ def merge_kpis(old: DataFrame, new: DataFrame) -> DataFrame:
     return kept.unionByName(new.select(*STORE_COLUMNS))
 
 
+PARTITION = "month"
+_STORED = StructType(list(KPI_STORE.fields) + [StructField(PARTITION, StringType(), True)])
+
+
+def month_of(date_text):
+    """Partition value of a date text: 'yyyy-MM', or the whole text when it is not a date."""
+    return F.when(date_text.rlike(r"^\d{4}-\d{2}-"), F.substring(date_text, 1, 7)).otherwise(date_text)
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows; the explicit schema keeps ``date`` text rather than an inferred date."""
-    return spark.read.schema(KPI_STORE).parquet(path).select(*STORE_COLUMNS)
+    """The stored rows; the explicit schema keeps the partition column text."""
+    return spark.read.schema(_STORED).parquet(path).select(*STORE_COLUMNS)
+
+
+def _partitioned(rows: DataFrame) -> DataFrame:
+    return rows.select(*STORE_COLUMNS).withColumn(PARTITION, month_of(F.col("date"))).repartition(PARTITION)
 
 
 def write_store(rows: DataFrame, path: str) -> None:
     """Replace the whole table with ``rows``."""
-    (rows.select(*STORE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("date").parquet(path))
+    (_partitioned(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(PARTITION).parquet(path))
 
 
 def _local(path: str) -> str | None:
@@ -56,14 +76,15 @@ def _local(path: str) -> str | None:
 
 def upsert_store(spark: SparkSession, path: str, new_rows: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Upsert serving rows into the table at ``path`` and return the table afterwards."""
-    new = stamp_rows(new_rows, run_time)
+    new = stamp_rows(new_rows, run_time).withColumn(PARTITION, month_of(F.col("date")))
     staging = run_folder(spark, "kpi-upsert-staging")
-    touched = new.select("date").distinct()
-    old = read_store(spark, path).join(touched, "date", "left_semi")
-    (merge_kpis(old, new).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("date").parquet(staging))
-    (read_store(spark, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    touched = new.select(PARTITION).distinct()
+    old = spark.read.schema(_STORED).parquet(path).join(touched, PARTITION, "left_semi")
+    merged = merge_kpis(old.select(*STORE_COLUMNS), new.drop(PARTITION))
+    (_partitioned(merged).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(PARTITION).parquet(staging))
+    (spark.read.schema(_STORED).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
     local = _local(staging)
     if local:
         shutil.rmtree(local, ignore_errors=True)
@@ -79,8 +100,11 @@ def lookup_kpis(store: DataFrame, date: str, track_genre: str | None = None) ->
 
 
 def lookup_kpis_in(spark: SparkSession, path: str, date: str, track_genre: str | None = None) -> DataFrame:
-    """Lookup against the partitioned table: the date filter prunes to one partition folder."""
-    return lookup_kpis(read_store(spark, path), date, track_genre)
+    """Lookup against the partitioned table: the month filter prunes to one partition folder."""
+    stored = spark.read.schema(_STORED).parquet(path)
+    month = date[:7] if len(date) >= 8 and date[4] == "-" and date[:4].isdigit() else date
+    pruned = stored.where(F.col(PARTITION) == F.lit(month)).select(*STORE_COLUMNS)
+    return lookup_kpis(pruned, date, track_genre)
 
 
 def upsert_sql(report_sql: str, run_time_literal: str) -> str:
