@@ -54,35 +54,46 @@ def stamp_of(run_time: dt.datetime) -> str:
     return run_time.strftime("%Y%m%d%H%M%S")
 
 
-def ingest_batch(spark: SparkSession, landing_root: str, processed_root: str, run_time: dt.datetime
-                 ) -> IngestResult:
-    """Check the landing folders, then enrich and write one CSV batch; nothing is written on failure."""
+def ingest_batch(spark: SparkSession, landing_root: str, processed_root: str, run_time: dt.datetime,
+                 observed_only: bool = False) -> IngestResult:
+    """Check the landing folders, then enrich and write one CSV batch; nothing is written on failure.
+
+    With ``observed_only`` the batch holds only columns some landed file had.
+    """
     found = manifest.file_manifest(manifest.list_objects(spark, landing_root))
     empty = [r.folder for r in found.collect() if not r.result]  # one row per folder
     if empty:
         return IngestResult(False, "no CSV data in: " + ", ".join(empty), found)
-    enriched = landing.ingest_enriched(spark, landing_root)
+    enriched = landing.ingest_enriched(spark, landing_root, observed_only=observed_only)
     path = batches.write_batch(enriched, processed_root, stamp_of(run_time))
     return IngestResult(True, "batch written", found, path, batches.read_batch(spark, path, enriched.schema))
 
 
-def store_report(spark: SparkSession, enriched: DataFrame, store_path: str, run_time: dt.datetime
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Compute the daily report on enriched rows and upsert it; returns (store afterwards, rejects)."""
+def store_report(spark: SparkSession, enriched: DataFrame, store_path: str, run_time: dt.datetime,
+                 rejects_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Compute the daily report on enriched rows and upsert it; returns (store afterwards, rejects).
+
+    With ``rejects_path`` the rejected rows are written there (replacing an
+    earlier run's) and read back, so they outlive later runs.
+    """
     report = daily_report(kpis.kpi_frame(enriched, day_col="created_at"))
     store = kpi_store.upsert_store(spark, store_path, serving.serving_rows(report), run_time)
-    return store, serving.kpi_rejects(report)
+    rejects = serving.kpi_rejects(report)
+    if rejects_path:
+        rejects.write.mode("overwrite").parquet(rejects_path)
+        rejects = spark.read.parquet(rejects_path)
+    return store, rejects
 
 
-def kpi_store_load(spark: SparkSession, table_name: str, store_path: str, run_time: dt.datetime
-                   ) -> tuple[DataFrame, DataFrame]:
+def kpi_store_load(spark: SparkSession, table_name: str, store_path: str, run_time: dt.datetime,
+                   rejects_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The production KPI job: the enriched table read by name, reported and upserted."""
-    return store_report(spark, spark.table(table_name), store_path, run_time)
+    return store_report(spark, spark.table(table_name), store_path, run_time, rejects_path)
 
 
 def daily_run(spark: SparkSession, landing_root: str, store_path: str, processed_root: str, archive_root: str,
               run_time: dt.datetime) -> RunResult:
-    ingested = ingest_batch(spark, landing_root, processed_root, run_time)
+    ingested = ingest_batch(spark, landing_root, processed_root, run_time, observed_only=True)
     if not ingested.ok:
         return RunResult(False, ingested.reason, kpi_store.read_store(spark, store_path), ingested.manifest)
     enriched = ingested.enriched
@@ -92,6 +103,7 @@ def daily_run(spark: SparkSession, landing_root: str, store_path: str, processed
         return RunResult(False, "missing required columns: " + ", ".join(missing),
                          kpi_store.read_store(spark, store_path), ingested.manifest, report,
                          batch_path=ingested.batch_path)
-    store, rejects = store_report(spark, enriched, store_path, run_time)
+    rejects_path = f"{processed_root.rstrip('/')}/rejects_{stamp_of(run_time)}"
+    store, rejects = store_report(spark, enriched, store_path, run_time, rejects_path)
     batches.archive_batch(spark, ingested.batch_path, archive_root, stamp_of(run_time), enriched.schema)
     return RunResult(True, "store updated", store, ingested.manifest, report, rejects, ingested.batch_path)
