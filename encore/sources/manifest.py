@@ -1,10 +1,12 @@
-"""What has landed: an object listing and the per-folder readiness check.
+"""What has landed: the per-folder readiness check over an object listing.
 
-The listing goes through the Hadoop FileSystem the session is configured
-with (local disk, HDFS or an object store).  Spark's file readers skip names
-starting with ``_`` or ``.`` and rows of zero-byte files, so they cannot
-count every object; the listing is metadata only (key and size), returned as
-a DataFrame so the counting itself runs in Spark.
+The check counts from a DataFrame of (path, size_bytes), one row per object.
+The exact source is an object inventory table (one row per object, as object
+stores deliver them), which also scales better than listing millions of
+keys from the driver.  :func:`list_objects` builds a listing with Spark's
+file reader instead; that reader skips names starting with ``_`` or ``.``
+and zero-byte files, which does not change whether a folder holds CSV data
+but does lower the object counts.
 """
 
 from __future__ import annotations
@@ -12,24 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.sources.landing import FOLDERS, folder_of
+from encore import tables
+from encore.sources.landing import FOLDERS, folder_of, object_key
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """(path, size_bytes) of every file under ``root``, keys relative to it; hidden names included."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    rows = []
-    if fs.exists(base):
-        prefix = fs.makeQualified(base).toString().rstrip("/") + "/"
-        it = fs.listFiles(base, True)
-        while it.hasNext():
-            status = it.next()
-            full = status.getPath().toString()
-            rows.append((full[len(prefix):] if full.startswith(prefix) else full, int(status.getLen())))
-    return spark.createDataFrame(rows, "path string, size_bytes bigint")
+    """(path, size_bytes) of the non-empty, non-hidden files under ``root``, keys relative to it.
+
+    Only file metadata is read (the content column is never selected).
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(object_key(F.col("path"), root).alias("path"), F.col("length").alias("size_bytes"))
+
+
+def inventory(spark: SparkSession, source_dir: str, name: str = "landing_files") -> DataFrame:
+    """The object inventory table: every object under the landing prefix with its size."""
+    return tables.load(spark, source_dir, name).select("path", "size_bytes")
 
 
 def file_manifest(objects: DataFrame, folders: tuple[str, ...] = FOLDERS) -> DataFrame:
@@ -60,6 +60,11 @@ def file_manifest(objects: DataFrame, folders: tuple[str, ...] = FOLDERS) -> Dat
                          csv_b.alias("csv_bytes"), result.alias("result"), message.alias("message"))
 
 
+def file_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readiness of the streams, users and songs folders, from the object inventory."""
+    return file_manifest(inventory(spark, source_dir))
+
+
 FILE_MANIFEST_SQL = """
 WITH wanted(folder) AS (VALUES ('streams'), ('users'), ('songs')),
 o AS (SELECT split_part(path, '/', 3) AS folder, path, size_bytes FROM landing_files),

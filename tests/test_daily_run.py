@@ -62,11 +62,21 @@ def test_folder_scan_types_and_alignment(spark):
     assert songs["t2"].track_name == "None" and songs["t2"].popularity is None
 
 
-def test_manifest_counts_every_object(spark):
-    root = _land(spark, _base_files())
-    found = {r.folder: r for r in manifest.file_manifest(manifest.list_objects(spark, root)).collect()}
+def test_manifest_counts_every_object_of_an_inventory(spark):
+    files = _base_files()
+    objects = spark.createDataFrame([(k, len(v.encode("utf-8"))) for k, v in files.items()],
+                                    "path string, size_bytes bigint")
+    found = {r.folder: r for r in manifest.file_manifest(objects).collect()}
     assert (found["songs"].objects, found["songs"].csv_files, found["songs"].result) == (3, 2, True)
     assert (found["users"].objects, found["users"].csv_files) == (2, 1)
+    assert found["streams"].csv_bytes == len(STREAMS_A) + len(STREAMS_B)
+
+
+def test_listing_skips_hidden_and_empty_objects_but_keeps_readiness(spark):
+    root = _land(spark, _base_files())
+    found = {r.folder: r for r in manifest.file_manifest(manifest.list_objects(spark, root)).collect()}
+    assert (found["songs"].objects, found["songs"].csv_files, found["songs"].result) == (1, 1, True)
+    assert all(r.result for r in found.values())
 
 
 def test_run_writes_store_and_archive_and_rerun_changes_nothing(spark):
