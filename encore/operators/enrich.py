@@ -4,8 +4,8 @@ All joins are plain left equi-joins with no strategy hint: Spark broadcasts a
 dimension only when its measured size is under ``autoBroadcastJoinThreshold``
 and otherwise sort-merges, with AQE splitting hot keys (the viral track, the
 bot account, the NULL-key rows) across tasks.  Nothing is deduplicated: a
-repeated dimension key multiplies the plays joined to it, as in the source
-system, and NULL keys match nothing.
+repeated dimension key multiplies the plays joined to it, and NULL keys
+match nothing.
 """
 
 from __future__ import annotations

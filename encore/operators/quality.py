@@ -55,7 +55,7 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def required_columns_report(df: DataFrame, required: list[str]) -> DataFrame:
-    """One row per required column, in contract order: present, and its non-NULL row count.
+    """One row per required column, in the required order: present, and its non-NULL row count.
 
     Presence is an exact, case-sensitive name match; types and extra columns
     do not matter.  Counting all present columns takes a single pass.
@@ -73,7 +73,7 @@ def required_columns_report(df: DataFrame, required: list[str]) -> DataFrame:
 
 
 def missing_columns(df_columns: list[str], required: list[str]) -> list[str]:
-    """Required names absent from a schema, in contract order (a schema check, no data read)."""
+    """Required names absent from a schema, in the required order (a schema check, no data read)."""
     have = set(df_columns)
     return [c for c in required if c not in have]
 

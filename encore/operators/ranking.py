@@ -1,8 +1,7 @@
 """Ranking with ties and ordered name lists.
 
-``rank()`` is used as the source system uses it: ties share a rank and the
-next rank skips, with no tie-breaker, so a "top 3" may hold more than three
-names.  Filtering on a literal ``k`` right after the window lets Spark plan a
+``rank()`` keeps ties: tied rows share a rank and the next rank skips, with
+no tie-breaker, so a "top 3" may hold more than three names.  Filtering on a literal ``k`` right after the window lets Spark plan a
 ``WindowGroupLimit`` that drops rows before the window sort.  Lists are
 ordered by rank and then by code point, so they are deterministic.
 """

@@ -109,7 +109,7 @@ def daily_genre_kpis_by_song_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the reports return, used by the tests.
+# Expected-result SQL (DuckDB) stating what the reports return, used by the tests.
 # ---------------------------------------------------------------------------
 
 def _report_sql(rows_cte: str, day_expr: str, listen_key: str, listener_key: str, avg_expr: str,

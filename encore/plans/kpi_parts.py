@@ -131,7 +131,7 @@ def to_decimal_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 # ---------------------------------------------------------------------------
 
 KPI_FRAME_SQL_CTE = f"""

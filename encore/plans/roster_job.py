@@ -25,7 +25,7 @@ def crew_roster_messages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return roster.roster_messages(tables.load(spark, source_dir, "crew_feeds"))
 
 
-# Reference SQL (DuckDB): the same failure rules written with DuckDB's JSON functions.
+# Expected-result SQL (DuckDB): the same failure rules written with DuckDB's JSON functions.
 _EXTRACT_CTE = """
 WITH v AS (
   SELECT fetch_id, CASE WHEN http_status = 200 AND json_valid(payload) THEN payload END AS j FROM crew_feeds

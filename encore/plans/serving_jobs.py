@@ -93,7 +93,7 @@ def archive_batch_job(spark: SparkSession, source_dir: str, run_time: dt.datetim
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 # ---------------------------------------------------------------------------
 
 SERVING_ROWS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs and outputs, and the enriched-table contract."""
+"""Declared schemas of the inputs and outputs, and the columns the enriched table must carry."""
 
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
@@ -26,7 +26,7 @@ ENRICHED = StructType(
     + [f for f in LISTENERS.fields if f.name != "user_id"]
     + [f for f in TRACKS.fields if f.name != "track_id"])
 
-# Columns the enriched table must carry before KPIs may be computed, in contract order.
+# Columns the enriched table must carry before KPIs may be computed, in the required order.
 REQUIRED_COLUMNS = ["user_id", "track_id", "listen_time", "track_genre", "created_at", "duration_ms",
                     "track_name", "user_name", "artists", "popularity", "user_age", "user_country",
                     "album_name", "explicit"]

@@ -108,7 +108,7 @@ def lookup_kpis_in(spark: SparkSession, path: str, date: str, track_genre: str |
 
 
 def upsert_sql(report_sql: str, run_time_literal: str) -> str:
-    """Reference SQL (DuckDB) of the store after upserting the report given as SQL."""
+    """Expected-result SQL (DuckDB) of the store after upserting the report given as SQL."""
     return f"""
 WITH report AS ({report_sql}),
 new AS (

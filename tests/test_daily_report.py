@@ -1,5 +1,5 @@
 from encore.plans import daily_report as dr
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 def test_flagship_matches_sql(spark, sf01):

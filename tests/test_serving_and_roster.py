@@ -5,7 +5,7 @@ import pytest
 from encore.plans import roster_job as rj
 from encore.plans import serving_jobs as sj
 from tests.conftest import data_root
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = {
     "serving_rows": (sj.serving_rows_job, sj.SERVING_ROWS_SQL),
