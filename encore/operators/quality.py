@@ -79,36 +79,45 @@ def missing_columns(df_columns: list[str], required: list[str]) -> list[str]:
 
 
 def unmatched_plays(plays: DataFrame, listeners: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Counts of plays that will form NULL-key groups: missing or unknown users and tracks."""
-    user_ids = listeners.select("user_id").distinct().withColumn("_known_user", F.lit(True))
-    track_ids = tracks.select("track_id").distinct().withColumn("_known_track", F.lit(True))
-    flagged = (plays.select("user_id", "track_id", "listen_time")
-               .join(user_ids, "user_id", "left").join(track_ids, "track_id", "left"))
+    """Counts of plays that will form NULL-key groups: missing or unknown users and tracks.
 
-    def n(cond: Column) -> Column:
-        return F.count(F.when(cond, F.lit(1))).cast("bigint")
-
-    return flagged.agg(
-        F.count(F.lit(1)).cast("bigint").alias("plays"),
-        n(F.col("user_id").isNull()).alias("null_user"),
-        n(F.col("user_id").isNotNull() & F.col("_known_user").isNull()).alias("unknown_user"),
-        n(F.col("track_id").isNull()).alias("null_track"),
-        n(F.col("track_id").isNotNull() & F.col("_known_track").isNull()).alias("unknown_track"),
-        n(F.col("listen_time").isNull()).alias("null_listen_time"))
+    Plays are first counted per user id and per track id (combined map-side),
+    so only one row per distinct key meets the dimension key sets, never one
+    row per play.  The two one-row results are merged by a union, not a join.
+    """
+    user_ids = listeners.select("user_id").distinct().withColumn("_known", F.lit(True))
+    track_ids = tracks.select("track_id").distinct().withColumn("_known", F.lit(True))
+    per_user = (plays.groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.count("listen_time").alias("timed"))
+                .join(user_ids, "user_id", "left"))
+    per_track = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).join(track_ids, "track_id", "left")
+
+    def total(cond: Column | None = None) -> Column:
+        return F.sum(F.col("n") if cond is None else F.when(cond, F.col("n")))
+
+    none = F.lit(None).cast("bigint")
+    users = per_user.agg(total().alias("plays"), total(F.col("user_id").isNull()).alias("null_user"),
+                         total(F.col("user_id").isNotNull() & F.col("_known").isNull()).alias("unknown_user"),
+                         (F.sum("n") - F.sum("timed")).alias("null_listen_time"))
+    tracks_ = per_track.agg(total(F.col("track_id").isNull()).alias("null_track"),
+                            total(F.col("track_id").isNotNull() & F.col("_known").isNull()).alias("unknown_track"))
+    columns = ["plays", "null_user", "unknown_user", "null_track", "unknown_track", "null_listen_time"]
+    halves = users.select(*[F.col(c) if c in users.columns else none.alias(c) for c in columns]).unionByName(
+        tracks_.select(*[F.col(c) if c in tracks_.columns else none.alias(c) for c in columns]))
+    return halves.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in columns])
 
 
 def duplicate_keys(dimension: DataFrame, key: str, table_name: str, plays: DataFrame) -> DataFrame:
     """Keys held by two or more dimension rows, with copies, distinct whole rows and plays joined to them.
 
-    Plays are first semi-joined to the (small) set of repeated keys, so only
-    their plays are counted.
+    Plays are counted per key first (combined map-side), so the join meets
+    one row per key rather than one per play, however many keys repeat.
     """
     whole_row = F.struct(*[F.col(f"`{c}`") for c in dimension.columns])
     repeated = (dimension.groupBy(key)
                 .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole_row).alias("distinct_rows"))
                 .where(F.col("copies") >= 2))
-    play_counts = (plays.select(key).join(repeated.select(key), key, "left_semi")
-                   .groupBy(key).agg(F.count(F.lit(1)).alias("plays")))
+    play_counts = plays.groupBy(key).agg(F.count(F.lit(1)).alias("plays"))
     return (repeated.join(play_counts, key, "left")
             .select(F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
                     F.col("copies").cast("bigint"), F.col("distinct_rows").cast("bigint"),

@@ -2,7 +2,9 @@
 
 Distinct-track counts use the play's day (``listen_time``), the track's
 genre and title, and no listener column, so plays are joined to tracks only:
-a listener fan-out can never change a distinct count.
+a listener fan-out can never change a distinct count.  For the same reason
+plays are first reduced to distinct (day, track id) pairs, combined
+map-side, so the catalogue join sees days x tracks rows instead of every play.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from encore.plans.daily_report import DAILY_GENRE_KPIS_SQL, daily_genre_kpis
 def _plays_with_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     plays = tables.load(spark, source_dir, "play_events")
     tracks = tables.load(spark, source_dir, "tracks")
-    return plays.join(tracks, "track_id", "left")
+    day_tracks = plays.select(F.col("listen_time"), "track_id").select(
+        F.to_date("listen_time").alias("_day"), "track_id").distinct()
+    return day_tracks.join(tracks, "track_id", "left").withColumn("listen_time", F.col("_day"))
 
 
 def song_distinct_tracks(enriched: DataFrame) -> DataFrame:
