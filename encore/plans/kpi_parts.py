@@ -8,7 +8,7 @@ or the numeric KPIs with one list attached.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas, tables
@@ -119,7 +119,7 @@ def guarded_divide_job(spark: SparkSession, source_dir: str) -> DataFrame:
                        (F.col("total_listening_time") / divisor / F.lit(1000)).alias("avg_seconds"))
 
 
-def to_decimal(avg) -> "F.Column":
+def to_decimal(avg: Column) -> Column:
     """The stored form of the average: rounded half-up to 6 places as decimal(38,6)."""
     return avg.cast(schemas.AVG_DECIMAL)
 
