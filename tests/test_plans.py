@@ -36,3 +36,11 @@ def test_roster_parsing_is_jvm_side(spark, sf001):
 def test_lookup_pushes_the_date_filter_into_the_scan(spark, sf001):
     text = plan(kpi_store.lookup_kpis(tables.load(spark, sf001, "kpi_store"), "2024-01-15", "pop"))
     assert "PushedFilters: [IsNotNull(date), IsNotNull(track_genre), EqualTo(date,2024-01-15)" in text
+
+
+def test_store_lookup_prunes_to_one_month(spark, sf001):
+    from encore.session import run_folder
+    path = run_folder(spark, "test-plan-store")
+    kpi_store.write_store(tables.load(spark, sf001, "kpi_store"), path)
+    text = plan(kpi_store.lookup_kpis_in(spark, path, "2024-01-15", "pop"))
+    assert "PartitionFilters: [isnotnull(month" in text and "(month#" in text and "= 2024-01)" in text
