@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from encore import tables
 from encore.operators import ranking
 from encore.operators.kpis import DAY, GENRE, TITLE
+from encore.session import checkpoint_root
 from encore.plans.daily_report import DAILY_GENRE_KPIS_SQL, daily_genre_kpis
 
 
@@ -78,13 +79,24 @@ def sort_kpis(report: DataFrame) -> DataFrame:
     return number_rows(report).orderBy("row_no")
 
 
+def materialized_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report written once to the shared checkpoint folder.
+
+    Numbering reads the report twice (per-day counts, then the rows); the
+    report is days x genres rows, so writing it once is cheaper than
+    computing it from the plays twice, and both reads see the same rows.
+    """
+    checkpoint_root(spark)
+    return daily_genre_kpis(*tables.load_music(spark, source_dir)).checkpoint()
+
+
 def sort_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sort_kpis(daily_genre_kpis(*tables.load_music(spark, source_dir)))
+    return sort_kpis(materialized_report(spark, source_dir))
 
 
 def preview_rows_job(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the ordered report, as a table."""
-    numbered = number_rows(daily_genre_kpis(*tables.load_music(spark, source_dir)))
+    numbered = number_rows(materialized_report(spark, source_dir))
     return numbered.where(F.col("row_no") <= F.lit(n)).orderBy("row_no")
 
 
