@@ -76,8 +76,10 @@ def _local(path: str) -> str | None:
 
 def upsert_store(spark: SparkSession, path: str, new_rows: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Upsert serving rows into the table at ``path`` and return the table afterwards."""
-    new = stamp_rows(new_rows, run_time).withColumn(PARTITION, month_of(F.col("date")))
     staging = run_folder(spark, "kpi-upsert-staging")
+    # The new rows are used three times (touched months, replaced keys, inserted rows); they are
+    # days x genres rows, so they are checkpointed once instead of recomputing their report.
+    new = stamp_rows(new_rows, run_time).withColumn(PARTITION, month_of(F.col("date"))).checkpoint()
     touched = new.select(PARTITION).distinct()
     old = spark.read.schema(_STORED).parquet(path).join(touched, PARTITION, "left_semi")
     merged = merge_kpis(old.select(*STORE_COLUMNS), new.drop(PARTITION))
