@@ -27,6 +27,7 @@ from encore import schemas
 from encore.operators import kpis, quality
 from encore.plans.daily_report import daily_report
 from encore.sinks import batches, kpi_store, serving
+from encore.session import checkpoint_root
 from encore.sources import landing, manifest
 
 
@@ -76,7 +77,9 @@ def store_report(spark: SparkSession, enriched: DataFrame, store_path: str, run_
     With ``rejects_path`` the rejected rows are written there (replacing an
     earlier run's) and read back, so they outlive later runs.
     """
-    report = daily_report(kpis.kpi_frame(enriched, day_col="created_at"))
+    checkpoint_root(spark)
+    # Both the stored rows and the rejects come from the report (days x genres rows): compute it once.
+    report = daily_report(kpis.kpi_frame(enriched, day_col="created_at")).checkpoint()
     store = kpi_store.upsert_store(spark, store_path, serving.serving_rows(report), run_time)
     rejects = serving.kpi_rejects(report)
     if rejects_path:
