@@ -35,16 +35,20 @@ def extract_roster(feeds: DataFrame, fallback_number: int = FALLBACK_NUMBER,
     """
     fallback_people = FALLBACK_PEOPLE if fallback_people is None else fallback_people
     payload = F.col("payload")
-    keys = F.json_object_keys(payload)  # NULL unless the text is a JSON object
+    # Strict parsing of the body as a list's only element; trailing text or a second document fails.
+    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    single = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    people_type = F.schema_of_variant(F.try_variant_get(parsed, "$[0].people", "variant"))
+    keys = F.json_object_keys(payload)  # NULL unless the text starts with a JSON object
     doc = F.from_json(payload, "struct<number:string, people:array<string>>")
     raw_people = doc["people"]
     usable = ((F.col("http_status") == 200) & payload.isNotNull() & keys.isNotNull()
               & F.array_contains(keys, "number") & F.array_contains(keys, "people")
-              & raw_people.isNotNull()
-              & F.forall(raw_people, lambda p: p.isNotNull() & F.ltrim(p).startswith("{")))
+              & single & raw_people.isNotNull()
+              & ((F.size(raw_people) == 0) | people_type.startswith("ARRAY<OBJECT<"))
+              & F.forall(raw_people, lambda p: p.isNotNull()))
     usable = F.coalesce(usable, F.lit(False))
-    number_text = F.trim(doc["number"])
-    number = F.when(number_text.rlike(r"^-?\d+$"), number_text.try_cast("int"))
+    number = F.when(doc["number"].rlike(r"^-?\d+\z"), doc["number"].try_cast("int"))
     people = F.transform(raw_people, lambda p: F.from_json(p, CREW))
     return feeds.select(
         "fetch_id",

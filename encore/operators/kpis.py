@@ -96,9 +96,3 @@ def genre_kpi_base(kf: DataFrame, zero_guard: bool = True) -> DataFrame:
 def song_play_counts(kf: DataFrame) -> DataFrame:
     """Listens per (day, genre, title); titles merge by exact text."""
     return kf.groupBy(DAY, GENRE, TITLE).agg(F.sum("listens").cast("bigint").alias("listen_count"))
-
-
-def distinct_tracks(enriched: DataFrame, keys: list[str], day_col: str = "listen_time") -> DataFrame:
-    """Distinct non-NULL play track ids per ``keys``, the day taken from ``day_col`` as ``date``."""
-    return (enriched.select(F.to_date(F.col(day_col)).alias("date"), GENRE, TITLE, "track_id")
-            .groupBy(*keys).agg(F.count_distinct("track_id").alias("distinct_tracks")))

@@ -52,6 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_folder`` made, on whatever store it lies."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark)

@@ -17,7 +17,6 @@ one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
-import shutil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from encore.schemas import KPI_KEYS, KPI_STORE
-from encore.session import run_folder
+from encore.session import remove_run_folder, run_folder
 
 STORE_COLUMNS = [f.name for f in KPI_STORE.fields]
 
@@ -68,28 +67,21 @@ def write_store(rows: DataFrame, path: str) -> None:
      .partitionBy(PARTITION).parquet(path))
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 def upsert_store(spark: SparkSession, path: str, new_rows: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Upsert serving rows into the table at ``path`` and return the table afterwards."""
     staging = run_folder(spark, "kpi-upsert-staging")
     # The new rows are used three times (touched months, replaced keys, inserted rows); they are
     # days x genres rows, so they are checkpointed once instead of recomputing their report.
     new = stamp_rows(new_rows, run_time).withColumn(PARTITION, month_of(F.col("date"))).checkpoint()
-    touched = new.select(PARTITION).distinct()
-    old = spark.read.schema(_STORED).parquet(path).join(touched, PARTITION, "left_semi")
+    # A run touches few months; naming them lets the read skip all other folders.
+    touched = [r[PARTITION] for r in new.select(PARTITION).distinct().collect()]
+    old = spark.read.schema(_STORED).parquet(path).where(F.col(PARTITION).isin(touched))
     merged = merge_kpis(old.select(*STORE_COLUMNS), new.drop(PARTITION))
     (_partitioned(merged).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(PARTITION).parquet(staging))
     (spark.read.schema(_STORED).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
-    local = _local(staging)
-    if local:
-        shutil.rmtree(local, ignore_errors=True)
+    remove_run_folder(spark, staging)
     return read_store(spark, path)
 
 

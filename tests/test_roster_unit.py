@@ -18,6 +18,12 @@ BODIES = [
     (8, 200, '{"number": 1, "people": [1, 2]}'),
     (9, 200, '{"number": "two", "people": [{"craft": "\\u00c9toile", "name": "Zo\\u00eb"}]}'),
     (10, 200, None),
+    (11, 200, '{"number": 1, "people": []} trailing'),
+    (12, 200, '{"number": 1, "people": []}{"number": 1, "people": []}'),
+    (13, 200, '{"number": 1, "people": []},{"number": 1, "people": []}'),
+    (14, 200, "{'number': 1, 'people': []}"),
+    (15, 200, '{"number": 1, "people": ["{x"]}'),
+    (16, 200, '{"number": " 7 ", "people": []}'),
 ]
 
 
@@ -28,10 +34,11 @@ def test_extract_rules(spark):
     assert not out[1].used_default and out[1].number == 2
     assert [(p.craft, p.name) for p in out[1].people] == [("A", "Ann"), ("B", None)]
     assert not out[2].used_default and out[2].number == 3 and out[2].people == []
-    for failed in (3, 4, 5, 6, 7, 8, 10):
+    for failed in (3, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15):
         assert out[failed].used_default, failed
         assert out[failed].number == 1
         assert [(p.craft, p.name) for p in out[failed].people] == [("Halcyon", "Fallback Crew")]
+    assert not out[16].used_default and out[16].number is None
     assert not out[9].used_default and out[9].number is None
     assert [(p.craft, p.name) for p in out[9].people] == [("Étoile", "Zoë")]
     msgs = {(r.fetch_id, r.position): r for r in roster.roster_messages(feeds).collect()}

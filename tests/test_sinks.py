@@ -91,3 +91,17 @@ def test_archive_rerun_replaces_its_batch_only(spark):
     rows = batches.read_archive(spark, archive, schemas.ENRICHED).collect()
     assert sorted((r.batch_id, r.track_name) for r in rows) == [("1", "a"), ("1", "b"), ("2", "c")]
     assert all(r.source_file.startswith("part-") for r in rows)
+
+
+def test_catalogued_times_keep_their_clock_time(spark, tmp_path):
+    # 02:30 does not exist in New York on the day the clocks change.
+    spark.createDataFrame([("a",)], "name string").selectExpr(
+        "name", "'2024-03-10 02:30:00' AS seen_at").write.option("header", True).csv(str(tmp_path / "batch"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        table = batches.register_table(spark, "clock_times", str(tmp_path))
+        assert table.selectExpr("cast(seen_at as string)").first()[0] == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.sql("DROP TABLE IF EXISTS clock_times")
