@@ -76,7 +76,7 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
     numbers = cells["cell"].to_numpy(np.int64)
     bounds = [int(numbers[c]) if c < len(numbers) else 1 << CELL_BITS for c in cuts]
     shard = reduce(add, [(F.col("cell") >= b).cast("int") for b in bounds], F.lit(0))
-    fullest = max((int(part["n"].sum()) for part in np.split(cells, cuts)), default=0) if len(cells) else 0
+    fullest = max(int(part.sum()) for part in np.split(cells["n"].to_numpy(np.int64), cuts))
     # Slots are counted within blocks of a shard, after an offset for the blocks before.
     blocks = fullest // ROWS_PER_BLOCK + 1
     placed = rows.withColumn("shard", shard).withColumn("block", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(blocks)))
