@@ -8,7 +8,9 @@ cover has a common offset at which both are sampled, so two equal strings of
 out by name; sorting the names puts equal ones side by side, and unique names,
 nearly all, are settled there and then.  Suffixes close before a name that is
 left are merged in by their own first ``length`` bytes, and every string but
-the first of its equals is removed.
+the first of its equals is removed.  Neighbouring suffixes are merged in blocks
+that begin where the text itself says so; only the first of several equal
+blocks is looked at string by string.
 
 Whole copies of earlier documents are removed without looking at their
 suffixes.
@@ -33,6 +35,8 @@ from encore.tables import load
 PERIOD = 57
 COVER = (1, 6, 7, 9, 19, 38, 42, 49)
 BUCKET_BYTES = 8 << 20
+# One string in so many begins a block, wherever it occurs.
+BLOCK = np.uint64(32)
 # A side of a join goes to every task up to this many rows; beyond it both sides are shuffled.
 BROADCAST_ROWS = 200_000
 
@@ -143,18 +147,49 @@ def _by_text(found: DataFrame) -> DataFrame:
     return map_arrow(runs.select("ids", "offsets", "all_places"), split, f"id {kind}, places binary")
 
 
-def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """Hash of every string of ``length`` bytes that may cover one of a text's places: columns name, id and start."""
+def _blocks(texts: DataFrame, length: int) -> DataFrame:
+    """Blocks of strings that may cover one of a text's places: columns block (hash), id, start and n (strings)."""
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, run in ta.runs(batches, "text"):
             near = np.zeros(len(run.data) + 1, np.int64)
             for begin, end, places in zip(run.offsets[:-1], run.offsets[1:], _blobs(part.column("places"), np.uint32)):
-                last = end - length + 1
-                low, high = np.maximum(begin + places.astype(np.int64) - PERIOD + 1, begin), begin + places + 1
-                np.add.at(near, np.minimum(low, max(last, begin)), 1)
-                np.add.at(near, np.minimum(high, max(last, begin)), -1)
+                last = max(end - length + 1, begin)
+                np.add.at(near, np.clip(begin + places.astype(np.int64) - PERIOD + 1, begin, last), 1)
+                np.add.at(near, np.minimum(begin + places.astype(np.int64) + 1, last), -1)
             at = np.flatnonzero(np.cumsum(near[:-1]) > 0)
+            span_hash = ta.SpanHash(run.data)
+            fresh = span_hash(at, at + length) % BLOCK == 0
+            fresh |= np.append(True, np.diff(at) != 1)[:len(at)] | np.isin(at, run.offsets)
+            first = np.flatnonzero(fresh)
+            size = np.diff(np.append(first, len(at)))
+            at = at[first]
+            row = np.searchsorted(run.offsets, at, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(span_hash(at, at + size + length - 1).view(np.int64)), part.column("id").take(pa.array(row)),
+                 pa.array((at - run.offsets[row]).astype(np.int32)), pa.array(size.astype(np.int32))],
+                ["block", "id", "start", "n"])
+
+    return map_arrow(texts, cut, f"block bigint, id {texts.schema['id'].dataType.simpleString()}, start int, n int")
+
+
+def _marked(run: ta.Texts, ranges: pa.Array, beyond: int) -> np.ndarray:
+    """Bytes in any of the ranges (start, n) of each text, each lengthened by ``beyond``."""
+    marks = np.zeros(len(run.data) + 1, np.int64)
+    counts = np.diff(ranges.offsets.to_numpy())
+    flat = ranges.flatten()
+    at = np.repeat(run.offsets[:-1], counts) + flat.field("start").to_numpy()
+    np.add.at(marks, at, 1)
+    np.add.at(marks, at + flat.field("n").to_numpy() + beyond, -1)
+    return np.cumsum(marks[:-1]) > 0
+
+
+def _strings(texts: DataFrame, length: int) -> DataFrame:
+    """Hash of every string of ``length`` bytes that starts in a text's ``ranges``: columns name, id and start."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, run in ta.runs(batches, "text"):
+            at = np.flatnonzero(_marked(run, part.column("ranges"), 0))
             row = np.searchsorted(run.offsets, at, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ta.SpanHash(run.data)(at, at + length).view(np.int64)),
@@ -164,6 +199,18 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
     return map_arrow(texts, hashes, f"name bigint, id {texts.schema['id'].dataType.simpleString()}, start int")
 
 
+def _later(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``later``: whether an equal key has a smaller id, or an earlier start in the same text.
+
+    Extremes are combined before the shuffle; AQE splits the rows of a very
+    common key in the join.
+    """
+    place = F.struct("id", "start")
+    repeated = rows.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    return rows.join(repeated.select(key, "first"), key, "left").withColumn(
+        "later", F.coalesce(place > F.col("first"), F.lit(False))).drop("first")
+
+
 def remove_repeated(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
@@ -195,28 +242,18 @@ def remove_repeated(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     texts = long.join(_small(copies), "id", "left_anti")
     found = stored(repeated_names(texts, length, buckets), "names")
     places = stored(_by_text(found), "places")
-    strings = stored(_strings(texts.join(_small(places), "id"), length), "strings")
-    # Minima are combined before the shuffle; AQE splits the rows of a very common string in the join.
-    earliest = strings.groupBy("name").agg(F.min(F.struct("id", "start")).alias("first"),
-                                           F.max(F.struct("id", "start")).alias("last")).where("first < last")
-    later = strings.join(earliest.select("name", "first"), "name").where(F.struct("id", "start") > F.col("first"))
-    starts = stored(later.groupBy("id").agg(F.collect_list("start").alias("starts")).unionByName(
-        copies.select("id", F.lit(None).cast("array<int>").alias("starts"))).withColumn("hit", F.lit(True)), "starts")
+    blocks = stored(_later(_blocks(texts.join(_small(places), "id"), length), "block"), "blocks")
+    ranges = lambda rows: rows.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    open_ranges = stored(ranges(blocks.where("not later")), "open")
+    strings = stored(_strings(texts.join(_small(open_ranges), "id"), length), "strings")
+    later = _later(strings, "name").where("later").select("id", "start", F.lit(1).alias("n"))
+    gone = stored(ranges(later.unionByName(blocks.where("later").select("id", "start", "n"))).unionByName(
+        copies.join(keys, "id").groupBy("id").agg(F.array(F.struct(
+            F.lit(0).alias("start"), (F.max("size") - length + 1).cast("int").alias("n"))).alias("ranges"))), "gone")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, run in ta.runs(batches, "text"):
-            gone = np.zeros(len(run.data) + 1, np.int64)
-            hit, lists = part.column("hit").to_pylist(), part.column("starts")
-            for i in [i for i, h in enumerate(hit) if h]:
-                begin, end = run.offsets[i:i + 2]
-                if lists[i].is_valid:
-                    at = begin + lists[i].values.to_numpy()
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + length, -1)
-                else:
-                    gone[begin] += 1
-                    gone[end] -= 1
-            gone = np.cumsum(gone[:-1]) > 0
+            gone = _marked(run, part.column("ranges"), length - 1)
             spans = run.owner(run.spans(gone)[0])
             kept, removed = ~gone, run.per_text(gone)
             left = np.concatenate(([0], np.cumsum(run.sizes - removed)))
@@ -227,7 +264,7 @@ def remove_repeated(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                 [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = columns.schema["id"].dataType.simpleString()
-    return map_arrow(columns.join(_small(starts), "id", "left").select("id", "text", "starts", "hit"), cut,
+    return map_arrow(columns.join(_small(gone), "id", "left").select("id", "text", "ranges"), cut,
                      f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
