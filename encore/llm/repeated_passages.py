@@ -37,7 +37,7 @@ COVER = (1, 6, 7, 9, 19, 38, 42, 49)
 BUCKET_BYTES = 8 << 20
 # One string in so many begins a block, wherever it occurs.
 BLOCK = np.uint64(32)
-# A side of a join goes to every task up to this many rows; beyond it both sides are shuffled.
+# The ids of copies go to every task up to this many; beyond it both sides are shuffled.
 BROADCAST_ROWS = 200_000
 
 _SAMPLED = np.zeros(PERIOD, bool)
@@ -242,10 +242,10 @@ def remove_repeated(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     texts = long.join(_small(copies), "id", "left_anti")
     found = stored(repeated_names(texts, length, buckets), "names")
     places = stored(_by_text(found), "places")
-    blocks = stored(_later(_blocks(texts.join(_small(places), "id"), length), "block"), "blocks")
+    blocks = stored(_later(_blocks(texts.join(places, "id"), length), "block"), "blocks")
     ranges = lambda rows: rows.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
     open_ranges = stored(ranges(blocks.where("not later")), "open")
-    strings = stored(_strings(texts.join(_small(open_ranges), "id"), length), "strings")
+    strings = stored(_strings(texts.join(open_ranges, "id"), length), "strings")
     later = _later(strings, "name").where("later").select("id", "start", F.lit(1).alias("n"))
     gone = stored(ranges(later.unionByName(blocks.where("later").select("id", "start", "n"))).unionByName(
         copies.join(keys, "id").groupBy("id").agg(F.array(F.struct(
@@ -264,7 +264,7 @@ def remove_repeated(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                 [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = columns.schema["id"].dataType.simpleString()
-    return map_arrow(columns.join(_small(gone), "id", "left").select("id", "text", "ranges"), cut,
+    return map_arrow(columns.join(gone, "id", "left").select("id", "text", "ranges"), cut,
                      f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
