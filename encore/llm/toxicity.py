@@ -34,6 +34,8 @@ DISCOUNT = 1
 EVIDENCE = (4, 6, 8, 12, 20)
 FOLDS = 5
 CALIBRATION_ROWS = 20_000
+# Labels, two numbers each, go to every task up to this many; beyond it texts and labels are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 WORD = np.zeros(256, bool)
 WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -130,7 +132,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         F.col("toxic").isin(0, 1))
     folder = run_folder(spark, "toxicity")
     learned = fold(F.col("id")).between(1, FOLDS - 2)
-    columns.where(learned).join(known.where(learned), "id").select("text", "toxic").write.parquet(f"{folder}/learned")
+    training = known.where(learned)
+    if training.count() <= BROADCAST_ROWS:
+        training = F.broadcast(training)
+    columns.where(learned).join(training, "id").select("text", "toxic").write.parquet(f"{folder}/learned")
     classes = spark.read.parquet(f"{folder}/learned")
     toxic, ordinary = (texts_per_word(classes.where(F.col("toxic") == c).select("text")) for c in (1, 0))
     corpus = texts_per_word(columns.select("text"))
