@@ -10,7 +10,8 @@ nearly all, are settled there and then.  Suffixes close before a name that is
 left are merged in by their own first ``length`` bytes, and every string but
 the first of its equals is removed.  Neighbouring suffixes are merged in blocks
 that begin where the text itself says so; only the first of several equal
-blocks is looked at string by string.
+blocks is looked at string by string, and its strings are sorted by name in the
+same way before the order of equal ones is settled.
 
 Whole copies of earlier documents are removed without looking at their
 suffixes.
@@ -18,7 +19,7 @@ suffixes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ BUCKET_BYTES = 8 << 20
 BLOCK = np.uint64(32)
 # The ids of copies go to every task up to this many; beyond it both sides are shuffled.
 BROADCAST_ROWS = 200_000
+# Lets Spark delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SAMPLED = np.zeros(PERIOD, bool)
 _SAMPLED[list(COVER)] = True
@@ -52,36 +55,61 @@ def _blobs(column: pa.Array, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(value, kind) for value in column.to_pylist()]
 
 
-def repeated_names(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Sampled suffixes whose name occurs again, by run of texts: columns run, ids, offsets and places.
+def _bucket_count(names: int) -> int:
+    """Buckets for so many names of four bytes with as many bytes for their place."""
+    return 1 << max(4, (8 * names // BUCKET_BYTES).bit_length())
+
+
+def _sampled(part: pa.RecordBatch, run: ta.Texts) -> np.ndarray:
+    """Places in the difference cover, counted from the start of each text."""
+    place = np.arange(len(run.data)) - np.repeat(run.offsets[:-1], run.sizes)
+    return _SAMPLED[place % PERIOD]
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Ascending numbers of four bytes, all first bytes before all second ones, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def repeated_names(texts: DataFrame, width: int, buckets: int,
+                   chosen: Callable[[pa.RecordBatch, ta.Texts], np.ndarray]) -> DataFrame:
+    """Chosen suffixes whose first ``width`` bytes occur again, by run of texts: columns run, ids, offsets and places.
 
     A run has one row with its texts' ids and offsets, and others with places
-    in the run's bytes.
+    in the run's bytes.  Names that a run holds several times are settled in
+    it, and only one of each goes on to meet those of other runs.
     """
-    width, bits = length - PERIOD + 1, buckets.bit_length() - 1
     kind = texts.schema["id"].dataType.simpleString()
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 36
         for part, run in ta.runs(batches, "text"):
             ids = pa.array([part.column("id").to_pylist()], pa.list_(part.column("id").type))
-            empty = pa.array([b""], pa.binary())
+            at = np.flatnonzero(chosen(part, run))
+            at = at[at + width <= run.offsets[np.searchsorted(run.offsets, at, "right")]]
+            names = ta.SpanHash(run.data)(at, at + width)
+            order = np.argsort(names)
+            equal = np.diff(names[order]) == 0
+            within = np.sort(at[order[np.append(equal, False) | np.insert(equal, 0, False)]]) if len(at) else at
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([-1 - number % 997]), ids, pa.array([run.offsets.tobytes()], pa.binary()),
-                 empty, empty], fields)
-            starts, sizes = run.offsets[:-1], run.sizes
-            place = np.arange(len(run.data)) - np.repeat(starts, sizes)
-            at = np.flatnonzero(_SAMPLED[place % PERIOD] & (place + width <= np.repeat(sizes, sizes)))
-            names = ta.SpanHash(run.data)(at, at + width)
+                 pa.array([b""], pa.binary()), pa.array([within.astype(np.uint32).tobytes()], pa.binary())], fields)
+            single = np.sort(order[np.insert(~equal, 0, True)]) if len(at) else order
+            names, at = names[single], at[single].astype(np.uint32)
             bucket = (names >> np.uint64(32)).astype(np.int64) & (buckets - 1)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            names, at = names[order].astype(np.uint32), at[order].astype(np.uint32)
-            filled = np.flatnonzero(np.diff(cuts))
-            pick = lambda values: pa.array([values[cuts[b]:cuts[b + 1]].tobytes() for b in filled], pa.binary())
+            filled, first = np.unique(bucket[order], return_index=True)
+            cuts = np.append(first, len(order))
+            names, at = names[order].astype(np.uint32), at[order]
+            pick = lambda values, pack: pa.array([pack(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
             n = len(filled)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, number)), pa.array(filled), pa.nulls(n, ids.type),
-                                              pa.nulls(n, pa.binary()), pick(names), pick(at)], fields)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, number)), pa.array(filled), pa.nulls(n, ids.type), pa.nulls(n, pa.binary()),
+                 pick(names, np.ndarray.tobytes), pick(at, _planes)], fields)
             number += 1
 
     def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +143,7 @@ def repeated_names(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                     runs, names, places, now = [], [], [], bucket
                 runs.append(batch.column("run")[i].as_py())
                 names.append(np.frombuffer(batch.column("names")[i].as_py(), np.uint32))
-                places.append(np.frombuffer(batch.column("places")[i].as_py(), np.uint32))
+                places.append(_from_planes(batch.column("places")[i].as_py()))
         if names:
             yield from repeated()
 
@@ -133,7 +161,7 @@ def _by_text(found: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                places = np.sort(np.concatenate(_blobs(batch.column("all_places")[i].values, np.uint32)).astype(np.int64))
+                places = np.unique(np.concatenate(_blobs(batch.column("all_places")[i].values, np.uint32))).astype(np.int64)
                 offsets = np.frombuffer(batch.column("offsets")[i].as_py(), np.int64)
                 cuts = np.searchsorted(places, offsets)
                 texts = np.flatnonzero(np.diff(cuts))
@@ -185,16 +213,17 @@ def _marked(run: ta.Texts, ranges: pa.Array, beyond: int) -> np.ndarray:
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """Hash of every string of ``length`` bytes that starts in a text's ``ranges``: columns name, id and start."""
+    """Hash of the string of ``length`` bytes at each of a text's ``places``: columns name, id and start."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, run in ta.runs(batches, "text"):
-            at = np.flatnonzero(_marked(run, part.column("ranges"), 0))
-            row = np.searchsorted(run.offsets, at, "right") - 1
+            places = _blobs(part.column("places"), np.uint32)
+            row = np.repeat(np.arange(run.count), [len(p) for p in places])
+            start = np.concatenate(places).astype(np.int64)
+            at = run.offsets[row] + start
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ta.SpanHash(run.data)(at, at + length).view(np.int64)),
-                 part.column("id").take(pa.array(row)), pa.array((at - run.offsets[row]).astype(np.int32))],
-                ["name", "id", "start"])
+                 part.column("id").take(pa.array(row)), pa.array(start.astype(np.int32))], ["name", "id", "start"])
 
     return map_arrow(texts, hashes, f"name bigint, id {texts.schema['id'].dataType.simpleString()}, start int")
 
@@ -225,7 +254,12 @@ def remove_repeated(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeated-passages")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
         return spark.read.parquet(f"{folder}/{name}")
 
     columns = docs.select(F.col(f"`{id_col}`").alias("id"),
@@ -236,17 +270,21 @@ def remove_repeated(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     first = keys.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = stored(keys.join(first, ["a", "b"]).where("id > first").select("id").distinct(), "copies")
     total = keys.agg(F.sum("size")).first()[0] or 0
-    names_bytes = 8 * total * len(COVER) // PERIOD
-    buckets = 1 << max(4, (names_bytes // BUCKET_BYTES).bit_length())
 
     texts = long.join(_small(copies), "id", "left_anti")
-    found = stored(repeated_names(texts, length, buckets), "names")
+    found = stored(repeated_names(texts, length - PERIOD + 1, _bucket_count(total * len(COVER) // PERIOD), _sampled),
+                   "names")
     places = stored(_by_text(found), "places")
-    blocks = stored(_later(_blocks(texts.join(places, "id"), length), "block"), "blocks")
+    blocks = stored(_later(stored(_blocks(texts.join(places, "id"), length), "blocks"), "block"), "dealt-blocks")
     ranges = lambda rows: rows.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
-    open_ranges = stored(ranges(blocks.where("not later")), "open")
-    strings = stored(_strings(texts.join(open_ranges, "id"), length), "strings")
-    later = _later(strings, "name").where("later").select("id", "start", F.lit(1).alias("n"))
+    still_open = blocks.where("not later")
+    open_ranges = stored(ranges(still_open), "open")
+    open_count = still_open.agg(F.sum("n")).first()[0] or 0
+    again = stored(repeated_names(texts.join(open_ranges, "id"), length, _bucket_count(open_count),
+                                  lambda part, run: _marked(run, part.column("ranges"), 0)), "open-names")
+    again = stored(_by_text(again), "open-places")
+    strings = stored(_strings(texts.join(again, "id"), length), "strings")
+    later = stored(_later(strings, "name").where("later").select("id", "start", F.lit(1).alias("n")), "later")
     gone = stored(ranges(later.unionByName(blocks.where("later").select("id", "start", "n"))).unionByName(
         copies.join(keys, "id").groupBy("id").agg(F.array(F.struct(
             F.lit(0).alias("start"), (F.max("size") - length + 1).cast("int").alias("n"))).alias("ranges"))), "gone")
