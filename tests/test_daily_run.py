@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from encore import schemas
 from encore.plans import daily_run
 from encore.session import run_folder
@@ -46,6 +48,26 @@ def _store(spark):
     return path
 
 
+def test_odd_object_keys_and_column_names(spark):
+    # Objects made up for the test.
+    keys = ["landing/p1/users/a b.csv", "landing/p1/users/a+b.csv", "landing/p1/users/[1] 100%.csv"]
+    texts = ["user_id,path\n1,x\n", "User_ID,user_id\n7,2\n", "path,user_id\n,3\n"]
+    root = _land(spark, dict(zip(keys, texts)))
+    rows = {r.path: r for r in landing.folder_table(spark, root, "users").collect()}
+    assert [(rows[k].user_id, rows[k].path_2, rows[k].User_ID_2) for k in keys] == [
+        (1, "x", None), (2, None, "7"), (3, None, None)]
+    fields = {tuple(r) for r in landing.csv_fields(spark, root).collect()}
+    assert fields == {(keys[0], 1, "user_id", "1"), (keys[0], 1, "path", "x"), (keys[1], 1, "User_ID", "7"),
+                      (keys[1], 1, "user_id", "2"), (keys[2], 1, "path", None), (keys[2], 1, "user_id", "3")}
+
+
+def test_hidden_objects_are_named(spark):
+    keys = lambda *names: spark.createDataFrame([(n,) for n in names], "path string")
+    landing.require_listed(keys("landing/p1/users/a_b.csv", "landing/p1/users/_SUCCESS"))
+    with pytest.raises(ValueError, match="_x.csv"):
+        landing.require_listed(keys("landing/p1/users/_x.csv"))
+
+
 def test_folder_scan_types_and_alignment(spark):
     root = _land(spark, _base_files())
     users = {r.user_id: r for r in landing.folder_table(spark, root, "users").collect()}
