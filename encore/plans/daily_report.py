@@ -37,6 +37,14 @@ def attach_top_genres(base: DataFrame, sep: str = ", ", k: int = 5) -> DataFrame
             .drop("_genre_rank"))
 
 
+def attach_name_lists(base: DataFrame, titles: DataFrame, sep: str = ", ", top_col: str = "top_3") -> DataFrame:
+    """Complete the numeric KPIs per (day, genre) with the title list from ``titles`` and the day's genre list."""
+    top3 = ranking.top_k_names(titles, [DAY, GENRE], TITLE, "listen_count", 3, sep, top_col)
+    # Plain (not NULL-safe) equality: groups with a NULL key get no title list.
+    with_titles = base.join(top3, [DAY, GENRE], "left")
+    return attach_top_genres(with_titles, sep).select(*REPORT_COLUMNS, top_col, "top_5_genres")
+
+
 def daily_report(kf: DataFrame, sep: str = ", ", top_col: str = "top_3", zero_guard: bool = True) -> DataFrame:
     """All six KPIs per (day, genre) from a KPI frame (see :func:`encore.operators.kpis.kpi_frame`).
 
@@ -44,11 +52,7 @@ def daily_report(kf: DataFrame, sep: str = ", ", top_col: str = "top_3", zero_gu
     ``zero_guard`` selects the production average (divide by one when a group
     has no listener) over the exploratory one (NULL).
     """
-    base = kpis.genre_kpi_base(kf, zero_guard)
-    top3 = ranking.top_k_names(kpis.song_play_counts(kf), [DAY, GENRE], TITLE, "listen_count", 3, sep, top_col)
-    # Plain (not NULL-safe) equality: groups with a NULL key get no title list.
-    with_titles = base.join(top3, [DAY, GENRE], "left")
-    return attach_top_genres(with_titles, sep).select(*REPORT_COLUMNS, top_col, "top_5_genres")
+    return attach_name_lists(kpis.genre_kpi_base(kf, zero_guard), kpis.song_play_counts(kf), sep, top_col)
 
 
 def production_kpi_frame(plays: DataFrame, listeners: DataFrame, tracks: DataFrame,
