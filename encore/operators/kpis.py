@@ -51,14 +51,15 @@ def unique_listeners(kf: DataFrame) -> DataFrame:
     return kf.groupBy(DAY, GENRE).agg(F.count_distinct("listener").alias("unique_listeners"))
 
 
-def approx_unique_listeners(kf: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per (day, genre).
+def approx_unique_listeners(kf: DataFrame, log2_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct listeners per (day, genre).
 
-    ``rsd`` 0.01 keeps the estimate well inside 5% of the exact count while
-    each group's sketch stays a few kilobytes, so it merges map-side.
+    With 2^12 registers the standard error is about 1.3%.  The sketch of a
+    group with few listeners holds just their hashes, so what is shuffled
+    grows with the listeners and ends at a few kilobytes per group.
     """
-    return kf.groupBy(DAY, GENRE).agg(
-        F.approx_count_distinct("listener", rsd).cast("bigint").alias("approx_unique_listeners"))
+    sketch = F.hll_sketch_agg("listener", F.lit(log2_size))
+    return kf.groupBy(DAY, GENRE).agg(F.hll_sketch_estimate(sketch).alias("approx_unique_listeners"))
 
 
 def total_listening_time(kf: DataFrame) -> DataFrame:

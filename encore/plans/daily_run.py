@@ -27,7 +27,7 @@ from encore import schemas
 from encore.operators import kpis, quality
 from encore.plans.daily_report import daily_report
 from encore.sinks import batches, kpi_store, serving
-from encore.session import checkpoint_root
+from encore.session import checkpoint_root, remove_run_folder, run_folder
 from encore.sources import landing, manifest
 
 
@@ -78,8 +78,12 @@ def store_report(spark: SparkSession, enriched: DataFrame, store_path: str, run_
     earlier run's) and read back, so they outlive later runs.
     """
     checkpoint_root(spark)
+    # The report reads its input twice; a narrow copy spares parsing the batch's CSV files a second time.
+    narrow = run_folder(spark, "kpi-input")
+    kpis.kpi_frame(enriched, day_col="created_at").write.parquet(f"{narrow}/plays")
     # Both the stored rows and the rejects come from the report (days x genres rows): compute it once.
-    report = daily_report(kpis.kpi_frame(enriched, day_col="created_at")).checkpoint()
+    report = daily_report(spark.read.parquet(f"{narrow}/plays")).checkpoint()
+    remove_run_folder(spark, narrow)
     store = kpi_store.upsert_store(spark, store_path, serving.serving_rows(report), run_time)
     rejects = serving.kpi_rejects(report)
     if rejects_path:
