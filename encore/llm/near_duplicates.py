@@ -8,9 +8,11 @@ their signatures.  What looks alike anywhere is then confirmed on the full
 sets, and confirmed links are joined into groups.
 
 Equal sets count as one document throughout, so exact copies cost nothing.
-Nodes of near copies that no token can part are dealt into blocks that share a
-leader; neither they nor any other group are ever compared pair by pair as a
-whole, or meet in one task.
+Sets that no token can part are taken as alike.  A large group of look-alikes is
+first dealt into blocks that share a leader, which joins most near copies.
+What is still apart meets on rare shingles: two sets over the threshold always
+share one among the rarest of each, so no link is lost, and no group is ever
+compared pair by pair as a whole, or meets in one task.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ TREES = 6
 SECOND_TOKEN = 0.2
 NODE_LIMIT = 400
 DEPTH = 4
-# Dealings of a group that is too large for one block; each gives its links another chance to meet.
+# Dealings of a group that is too large for one block; what they join need not meet on rare shingles.
 BLOCK_ROUNDS = 3
+# Shingles are counted in this many buckets to order them by rarity; any order finds all links.
+RARITY_BUCKETS = 1 << 20
 # A pair's estimate may fall this far below the threshold, about 3.5 standard deviations.
 MARGIN = 0.17
 
@@ -204,8 +208,98 @@ def _dealt(rows: DataFrame, key: str, sizes: DataFrame, deal: int) -> DataFrame:
         leaders.withColumn(key, block(F.col("number"))).select(*rows.columns)).distinct()
 
 
+def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many rows of a string column ``text`` hold each bucket's shingles."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_BUCKETS, np.int64)
+        for _, run in ta.runs(batches, "text"):
+            buckets = (shingle_sets(run, words)[0] % np.uint64(RARITY_BUCKETS)).astype(np.int64)
+            total += np.bincount(buckets, minlength=RARITY_BUCKETS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    rows = map_arrow(texts, count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(RARITY_BUCKETS, np.int64)
+    out[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    return out
+
+
+def _rare_shingles(members: DataFrame, percent: int, words: int) -> DataFrame:
+    """The rarest shingles of each row of (cluster, id, component, main, text), as many as a link may need.
+
+    ``left`` counts the set's shingles from this one on, in an order that all sets share.
+    """
+    counts = members.sparkSession.sparkContext.broadcast(_shingle_counts(members.select("text"), words))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, run in ta.runs(batches, "text"):
+            shingles, sizes = shingle_sets(run, words)
+            row = np.repeat(np.arange(run.count), sizes)
+            common = counts.value[(shingles % np.uint64(RARITY_BUCKETS)).astype(np.int64)]
+            # Rows stay in place, so the sorted shingles of each fill the same range.
+            shingles = shingles[np.lexsort((shingles, common, row))]
+            left = np.cumsum(sizes)[row] - np.arange(len(row))
+            keep = 100 * left >= percent * sizes[row]
+            rows = part.select(["cluster", "id", "component", "main"]).take(pa.array(row[keep]))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(shingles[keep].view(np.int64)), pa.array(sizes[row[keep]]),
+                 pa.array(left[keep])], [*rows.schema.names, "shingle", "size", "left"])
+
+    kind = members.schema["id"].dataType.simpleString()
+    return map_arrow(members, choose, f"cluster bigint, id {kind}, component {kind}, main boolean, shingle bigint, "
+                                      "size bigint, left bigint")
+
+
+def _far_links(members: DataFrame, links: DataFrame, columns: DataFrame, percent: int, words: int,
+               folder: str) -> DataFrame | None:
+    """All links between members (cluster, id) of a cluster that the given links leave in separate components."""
+    spark = members.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    joined = connected_components(links).withColumnRenamed("node", "id")
+    members = stored(members.join(joined, "id", "left").select(
+        "cluster", "id", F.coalesce("component", "id").alias("component")), "members")
+    # Most of a cluster may be one component; its members need not meet each other.
+    parts = members.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("cluster").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    apart = members.join(parts.where("parts > 1"), "cluster").select(
+        "cluster", "id", "component", (F.col("component") == F.col("largest")).alias("main"))
+    if apart.isEmpty():
+        return None
+    rare = stored(_rare_shingles(apart.join(columns, "id"), percent, words), "rare")
+
+    # The rarest shingle that a linked pair shares has all of their common shingles from there on, in both sets.
+    # The smaller set needs fewer of its own, as the other is no smaller.
+    shorter = rare.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size")).alias("x")
+    longer = rare.alias("y")
+    enough = lambda side: (100 + percent) * F.col(f"{side}.left") >= percent * (F.col("x.size") + F.col("y.size"))
+    meet = ((F.col("x.cluster") == F.col("y.cluster")) & (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.component") != F.col("y.component")) & (F.col("x.size") <= F.col("y.size"))
+            & enough("x") & enough("y"))
+    pairs = stored(reduce(DataFrame.unionByName, [
+        a.join(b, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        for a, b in ((shorter.where("not main"), longer), (shorter.where("main"), longer.where("not main")))
+    ]).distinct(), "pairs")
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / NODE_LIMIT).alias("blocks"))
+    block = pairs.join(blocks, "a").select(
+        "a", "b", F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("blocks"))).alias("cluster"))
+    group = block.select(F.col("a").alias("id"), "cluster").distinct().unionByName(
+        block.select(F.col("b").alias("id"), "cluster"))
+    return _links(group.join(columns, "id"), "cluster", _confirmed(percent, words))
+
+
+def _whole(nodes: DataFrame) -> DataFrame:
+    """Links from all members of each node to its smallest one."""
+    least = nodes.groupBy("node").agg(F.min("id").alias("b"))
+    return nodes.join(least, "node").select(F.col("id").alias("a"), "b").where("a != b")
+
+
 def _similar_groups(sets: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """Links between sets that look alike in some small node of some tree."""
+    """Links between sets that look alike in some small node of some tree, or that stay together in a large one."""
     spark = sets.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -214,7 +308,7 @@ def _similar_groups(sets: DataFrame, threshold: float, folder: str) -> DataFrame
 
     roots = sets.select(F.explode(F.sequence(F.lit(1), F.lit(TREES)).cast("array<bigint>")).alias("node"),
                         "id", "n_shingles", "signature")
-    level, small = stored(branch(roots), "level-0"), []
+    level, small, whole = stored(branch(roots), "level-0"), [], []
     for depth in range(1, DEPTH + 1):
         large = stored(level.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > NODE_LIMIT),
                        f"large-{depth}")
@@ -223,10 +317,10 @@ def _similar_groups(sets: DataFrame, threshold: float, folder: str) -> DataFrame
             break
         small.append(level.join(large, "node", "left_anti"))
         if depth == DEPTH:
-            small.append(_dealt(level, "node", large, 0))
+            whole.append(_whole(level.join(large, "node", "left_semi").select("node", "id")))
         else:
             level = stored(branch(level.join(large, "node", "left_semi")), f"level-{depth}")
-    return _links(reduce(DataFrame.unionByName, small), "node", _alike(threshold))
+    return reduce(DataFrame.unionByName, whole, _links(reduce(DataFrame.unionByName, small), "node", _alike(threshold)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -257,7 +351,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     blocks = [similar.join(large, "cluster", "left_anti"),
               *(_dealt(similar, "cluster", large, deal) for deal in range(BLOCK_ROUNDS))]
     texts = reduce(DataFrame.unionByName, blocks).join(columns, "id")
-    components = connected_components(_links(texts, "cluster", _confirmed(percent, words)))
+    _links(texts, "cluster", _confirmed(percent, words)).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    if not large.isEmpty():
+        far = _far_links(similar.join(large, "cluster", "left_semi"), links, columns, percent, words, folder)
+        links = links if far is None else links.unionByName(far)
+    components = connected_components(links)
 
     groups = sets.select("set_a", "set_b", F.col("id").alias("first")).join(
         components.withColumnRenamed("node", "first"), "first", "left").select(

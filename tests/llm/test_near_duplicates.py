@@ -44,3 +44,24 @@ def test_large_group_of_near_copies(spark, monkeypatch):
         rows.append((i, " ".join(words)))
     found = near_duplicates.near_duplicates(make_docs(spark, rows), 3, 85).collect()
     assert {r.component_id for r in found} == {0} and sum(r.kept for r in found) == 1
+
+
+def test_pairs_in_a_large_group_of_look_alikes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 20)
+    r = random.Random(4)
+    base, rows = [f"w{i}" for i in range(300)], []
+
+    def changed(words, n):
+        words = list(words)
+        for at in r.sample(range(len(words)), n):
+            words[at] = f"new{r.randrange(10 ** 9)}"
+        return words
+
+    for i in range(100):
+        # Texts of one template are below the threshold, each pair of copies is above it.
+        own = changed(base, 14)
+        rows += [(i, " ".join(own)), (1000 + i, " ".join(changed(own, 4)))]
+    found = near_duplicates.near_duplicates(make_docs(spark, rows), 3, 85).collect()
+    expected = groups(rows, 3, 85)
+    assert sum(kept for _, _, kept in expected.values()) == 100
+    assert {row.doc_id: tuple(row)[1:] for row in found} == expected
