@@ -29,7 +29,9 @@ MASK = "[secret]"
 _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{24,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Keys within YAML are indented, and within JSON their newlines are escaped.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
+_BASE64 = re.compile(rf"[A-Za-z0-9+/]{{24,}}(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
 _HEX_ANY = re.compile(r"[0-9a-fA-F]{48,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -63,36 +65,72 @@ def der_key_size(data: bytes) -> int | None:
     return outer[1] if at == outer[1] and count >= 2 else None
 
 
-def ssh_key(data: bytes) -> bool:
-    """Whether data is an SSH key: a private-key container, or length-prefixed fields that fill it."""
-    if data.startswith(_OPENSSH):
-        return True
-    fields, at = [], 0
+def _ssh_ends(data: bytes) -> list[int]:
+    """Where each length-prefixed field of an SSH key ends; empty if the first one names no key type."""
+    ends, at = [], 0
     while at + 4 <= len(data):
         end = at + 4 + int.from_bytes(data[at:at + 4], "big")
-        if end > len(data):
-            return False
-        fields.append(data[at + 4:end])
+        if end > len(data) or not ends and not data.startswith(_SSH_TYPES, at + 4):
+            break
+        ends.append(end)
         at = end
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith(_SSH_TYPES)
+    return ends
 
 
-def _key_end(text: str, start: int, end: int) -> int | None:
-    """Where the encoded key that starts at ``start`` ends, if it is one."""
-    raw = text[start:end]
+def ssh_key(data: bytes) -> bool:
+    """Whether data is an SSH key: a private-key container, or length-prefixed fields that fill it."""
+    ends = _ssh_ends(data)
+    return data.startswith(_OPENSSH) or len(ends) >= 2 and ends[-1] == len(data)
+
+
+def _decoded(packed: str) -> bytes:
+    """Base64 without padding; a last character that completes no byte is left out."""
+    packed = packed[:-1] if len(packed) % 4 == 1 else packed
+    return base64.b64decode(packed + "=" * (-len(packed) % 4))
+
+
+def _key_end(text: str, lines: list[tuple[int, int]]) -> int | None:
+    """Where the encoded key that starts with the first of these lines ends, if it is one."""
     # Letters alone decode too: look at the first bytes before decoding the rest.
-    if raw[:1] != "M" and not raw.startswith(("AAAA", "b3Blbn")):
+    head = _decoded("".join(text[a:b] for a, b in lines[:16]).rstrip("=")[:16])
+    outer = der_length(head) if head[:1] == b"\x30" else None
+    if not outer and not head.startswith(_OPENSSH[:12]) and not head.startswith(_SSH_TYPES, 4):
         return None
-    places = [i for i, c in enumerate(raw) if c not in "\r\n="]
-    usable = len(places) // 4 * 4
-    packed = "".join(raw[i] for i in places)
-    data = base64.b64decode(packed + "=" * (-len(packed) % 4) if len(packed) % 4 != 1 else packed[:usable])
-    if size := der_key_size(data):
-        last = places[-(-size * 4 // 3) - 1]
-        while last + 1 < len(raw) and raw[last + 1] == "=":
-            last += 1
-        return start + last + 1
-    return end if ssh_key(data) else None
+    needed, parts, sizes = outer and -(-outer[1] * 4 // 3), [], [0]
+    for start, end in lines:
+        parts.append(text[start:end].rstrip("="))
+        sizes.append(sizes[-1] + len(parts[-1]))
+        if outer and sizes[-1] >= needed:
+            if not der_key_size(_decoded("".join(parts)[:needed])):
+                return None
+            last = start + needed - sizes[-2]
+            while last < end and text[last] == "=":
+                last += 1
+            return last
+    if outer:
+        return None
+    data = _decoded("".join(parts))
+    if data.startswith(_OPENSSH):
+        return lines[-1][1]
+    # Other text may follow on the next lines.
+    ends = set(_ssh_ends(data)[1:])
+    return max((end for (_, end), size in zip(lines, sizes[1:]) if size * 3 // 4 in ends), default=None)
+
+
+def _encoded_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Start and end of each key that begins with a line of this base64 text."""
+    if text[start - 1:start] == "\\" and text[start] in "nrt":
+        start += 1
+    lines = []
+    for m in _BREAK.finditer(text, start, end):
+        lines.append((start, m.start()))
+        start = m.end()
+    lines.append((start, end))
+    done = 0
+    for i, (start, _) in enumerate(lines):
+        if start >= done and text.startswith(("M", "AAAA", "b3Blbn"), start) and (found := _key_end(text, lines[i:])):
+            yield start, found
+            done = found
 
 
 def _signed(token: str) -> bool:
@@ -110,8 +148,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     for m in _BASE64.finditer(text):
-        if end := _key_end(text, m.start(), m.end()):
-            found.append((m.start(), 3, end))
+        found += [(start, 3, end) for start, end in _encoded_keys(text, m.start(), m.end())]
     for m in _HEX_ANY.finditer(text):
         data = bytes.fromhex(m[0][:len(m[0]) // 2 * 2])
         if size := der_key_size(data):

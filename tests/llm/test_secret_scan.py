@@ -36,6 +36,17 @@ def test_structure_confirms_encoded_keys():
     assert kinds("M" + "wxyz" * 20) == [] and kinds("eyJhYmNkZWZnaA.abc.def") == []
 
 
+def test_keys_inside_yaml_and_json():
+    lines = [KEY[i:i + 64] for i in range(0, len(KEY), 64)]
+    for line_break in ("\n    ", "\r\n\t", "\\n", "\\r\\n", "\\\\n"):
+        key = line_break.join(lines)
+        text = f"key: -----BEGIN PRIVATE KEY-----{line_break}{key}{line_break}-----END PRIVATE KEY-----"
+        assert kinds(text) == [("key", key)]
+        assert secret_scan.mask_secrets(text) == text.replace(key, secret_scan.MASK)
+    assert kinds(f"ssh-ed25519 {SSH}\n  more") == [("key", SSH)]
+    assert kinds("x" * 30 + f"\n  {KEY}") == [("key", KEY)]
+
+
 def test_spans_and_redaction(spark, no_docs):
     docs = make_docs(spark, [(1, None), (2, ""), (3, f"x {SIGNED} y"), (4, "secret=abcdefgh" * 2), (4, "plain")])
     found = [(r.doc_id, len(r.secrets)) for r in secret_scan.secret_spans(docs).collect()]
