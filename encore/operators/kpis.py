@@ -51,12 +51,12 @@ def unique_listeners(kf: DataFrame) -> DataFrame:
     return kf.groupBy(DAY, GENRE).agg(F.count_distinct("listener").alias("unique_listeners"))
 
 
-def approx_unique_listeners(kf: DataFrame, log2_size: int = 12) -> DataFrame:
+def approx_unique_listeners(kf: DataFrame, log2_size: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct listeners per (day, genre).
 
-    With 2^12 registers the standard error is about 1.3%.  The sketch of a
-    group with few listeners holds just their hashes, so what is shuffled
-    grows with the listeners and ends at a few kilobytes per group.
+    With 2^14 registers the standard error of merged sketches is about 0.8%.
+    The sketch of a group with few listeners holds just their hashes, so what
+    is shuffled grows with the listeners and ends at some 16 kilobytes per group.
     """
     sketch = F.hll_sketch_agg("listener", F.lit(log2_size))
     return kf.groupBy(DAY, GENRE).agg(F.hll_sketch_estimate(sketch).alias("approx_unique_listeners"))

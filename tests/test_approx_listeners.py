@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from encore.operators import kpis
 from encore.plans import kpi_parts as kp
 from tests.conftest import data_root
 
@@ -21,3 +22,12 @@ def test_estimates_within_bound(spark, scale):
         assert abs(r.approx_unique_listeners - r.unique_listeners) <= 0.05 * r.unique_listeners + 1
         if r.unique_listeners == 0:
             assert r.approx_unique_listeners == 0
+
+
+def test_large_groups_stay_far_within_bound(spark):
+    """The standard error over groups of many listeners is a fifth of the bound at most."""
+    size = 10_000
+    plays = spark.range(0, 100 * size, numPartitions=4).selectExpr(
+        f"date'2024-01-01' as {kpis.DAY}", f"cast(id % 100 as string) as {kpis.GENRE}", "id as listener")
+    errors = [r.approx_unique_listeners / size - 1 for r in kpis.approx_unique_listeners(plays).collect()]
+    assert len(errors) == 100 and (sum(e * e for e in errors) / 100) ** 0.5 <= 0.01
