@@ -62,6 +62,10 @@ def ingest_batch(spark: SparkSession, landing_root: str, processed_root: str, ru
     With ``observed_only`` the batch holds only columns some landed file had.
     """
     found = manifest.file_manifest(manifest.list_objects(spark, landing_root))
+    try:
+        landing.require_listed(landing.all_objects(spark, landing_root))
+    except ValueError as hidden:
+        return IngestResult(False, str(hidden), found)
     empty = [r.folder for r in found.collect() if not r.result]  # one row per folder
     if empty:
         return IngestResult(False, "no CSV data in: " + ", ".join(empty), found)

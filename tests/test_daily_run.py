@@ -129,6 +129,14 @@ def test_run_stops_without_song_data(spark):
     assert sorted(map(tuple, out.store.collect()), key=str) == before
 
 
+def test_run_stops_at_a_file_that_is_never_read(spark):
+    files = _base_files()
+    files["landing/p1/streams/_late.csv"] = STREAMS_A
+    store = _store(spark)
+    out = daily_run.daily_run(spark, _land(spark, files), store, run_folder(spark, "p"), run_folder(spark, "a"), RUN)
+    assert not out.ok and "_late.csv" in out.reason
+
+
 def test_run_stops_when_required_columns_are_missing(spark):
     store = _store(spark)
     before = sorted(map(tuple, kpi_store.read_store(spark, store).collect()), key=str)
