@@ -42,9 +42,13 @@ def _location(uri: str) -> tuple[pa.fs.FileSystem, str]:
     return (pa.fs.FileSystem.from_uri(uri) if "://" in uri else (pa.fs.LocalFileSystem(), uri))
 
 
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record(page_id: str, url: str, payload: bytes, refers_to: str | None, written: str) -> bytes:
     """One archive record; a revisit keeps the payload's digest and length but not its bytes."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = payload_digest(payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
@@ -96,6 +100,17 @@ def parse(raw: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return fields, dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:]), payload
 
 
+def payload_facts(fields: dict[str, str], http: dict[str, str], payload: bytes) -> tuple[int, str]:
+    """Length and digest of a record's payload, measured if it is there; a damaged one is an error."""
+    named = int(http["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] != "response":
+        return named
+    measured = len(payload), payload_digest(payload)
+    if measured != named:
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged: {measured} instead of {named}")
+    return measured
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", written: datetime.datetime | None = None) -> DataFrame:
     """Archive every row and return the archives' paths and record counts, themselves stored in ``folder``.
@@ -159,7 +174,7 @@ def read_archives(manifest: DataFrame, folder: str, id_type: str = "bigint") ->
                 for fields, http, payload in map(parse, unpack(archive)):
                     full = fields["WARC-Type"] == "response"
                     rows.append((named(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], payload if full else None,
-                                 int(http["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+                                 *payload_facts(fields, http, payload),
                                  fields["WARC-Type"], named(fields.get("WARC-Refers-To"))))
                     size += len(payload)
                     if size >= 4 << 20:

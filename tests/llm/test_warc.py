@@ -1,6 +1,8 @@
 import base64
 import hashlib
 
+import pytest
+
 from encore.llm import warc
 from encore.session import run_folder
 
@@ -31,3 +33,14 @@ def test_records_are_separate_frames_behind_a_dictionary():
     archive = warc.pack(records)
     assert archive[:4] == b"\x5d\x2a\x4d\x18" and list(warc.unpack(archive)) == records
     assert list(warc.unpack(warc.pack(records[:1]))) == records[:1]
+
+
+def test_damaged_payload_is_an_error(spark):
+    folder = run_folder(spark, "warc-test")
+    # Deliberately damaged for the test, after its digest was taken.
+    damaged = warc.record("1", "http://a.example/1", b"some text " * 50, None, "").replace(b"text", b"test")
+    files, path = warc._location(folder)
+    with files.open_output_stream(f"{path}/a.warc.zst") as out:
+        out.write(warc.pack([damaged]))
+    with pytest.raises(Exception, match="is damaged"):
+        warc.read_archives(spark.createDataFrame([("a.warc.zst",)], "name string"), folder).collect()
