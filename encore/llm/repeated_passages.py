@@ -1,13 +1,14 @@
-"""Removing byte strings that a corpus has had before, with a distributed difference-cover suffix sort.
+"""Removing byte strings that a corpus has had before, by matching hashes at the places of a difference cover.
 
-Only suffixes at sampled places take part in the sort: those whose position,
-modulo a period, lies in a difference cover.  For any two places in texts the
+No order of suffixes is built, since only equality matters.  Only suffixes at
+sampled places are looked at: those whose position, modulo a period, lies in a
+difference cover.  For any two places in texts the
 cover has a common offset at which both are sampled, so two equal strings of
 ``length`` bytes always hold two sampled suffixes that agree over their first
 ``length`` - period + 1 bytes.  These prefixes are named by hashes and dealt
 out by name; sorting the names puts equal ones side by side, and unique names,
 nearly all, are settled there and then.  Suffixes close before a name that is
-left are merged in by their own first ``length`` bytes, and every string but
+left are compared by hashes of their own first ``length`` bytes, and every string but
 the first of its equals is removed.  Neighbouring suffixes are merged in blocks
 that begin where the text itself says so; only the first of several equal
 blocks is looked at string by string, and its strings are sorted by name in the
