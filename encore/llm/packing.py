@@ -12,9 +12,6 @@ that of the whole.  A task holds one group's tree; pieces stream past it.
 
 from __future__ import annotations
 
-import functools
-import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm import text_arrays as ta
 from encore.llm.arrow_jobs import map_arrow
-from encore.session import run_folder
+from encore.llm.byte_bpe import Codec, codec, read_ranks
 from encore.tables import load
 
 DOCUMENTS_PER_GROUP = 20_000
-# Texts are tokenized in parts of about this many characters, so that memory follows the ids and not the text.
-PART_CHARS = 1 << 16
-# No token of a byte-level BPE crosses from other text into white space.
-PART_END = re.compile(r"(?<=\S)[ \n\t]")
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 class Bins:
@@ -65,30 +60,18 @@ class Bins:
         self.room = [0] + [room for level in reversed(levels) for room in level]
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(definition: bytes):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    from tokenizers import Tokenizer
+def token_ids(encoder: Codec, text: str, special: dict[str, int]) -> np.ndarray:
+    """The ids of a text in which special strings stand for their one id."""
+    if not special:
+        return encoder.encode(text)
+    (mark, mark_id), *others = special.items()
+    ids = [token_ids(encoder, part, dict(others)) for part in text.split(mark)]
+    between = np.array([mark_id], "<u4")
+    return np.concatenate([x for part in ids for x in (between, part)][1:])
 
-    return Tokenizer.from_buffer(definition)
 
-
-def _parts(text: str, size: int) -> Iterator[str]:
-    at = 0
-    while len(text) - at > size and (end := PART_END.search(text, at + size)):
-        yield text[at:end.start()]
-        at = end.start()
-    yield text[at:]
-
-
-def token_ids(tokenizer, text: str, part_chars: int = PART_CHARS) -> np.ndarray:
-    """The ids of a text of any length, without added special tokens."""
-    return np.concatenate([np.array(tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids, "<u4")
-                           for part in _parts(text, part_chars)])
-
-
-def cut_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                  capacity: int = 1024, end_id: int = 0) -> DataFrame:
+def cut_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text",
+                  capacity: int = 1024, end_id: int = 0, special: dict[str, int] = SPECIAL) -> DataFrame:
     """Tokenize documents and cut them into pieces of at most ``capacity`` ids.
 
     Returns the document's id, ``start`` (ids before the piece), ``length``,
@@ -96,30 +79,22 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     Each document ends with ``end_id``, which is all that NULL and empty texts
     have.  Repeated rows and ids give pieces each, other columns are ignored.
     """
-    with open(tokenizer_file, "rb") as f:
-        definition = f.read()
     columns = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
-        for batch in batches:
+        encoder = codec(rank_file)
+        for part, _ in ta.runs(batches, "text"):
             row, start, length, pieces, total = [], [], [], [], []
-
-            def pending() -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(row, pa.int64())), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(pieces, pa.binary()), pa.array(total, pa.int64())], names)
-
-            for i, text in enumerate(batch.column("text")):
-                ids = np.append(token_ids(tokenizer, text.as_py() or ""), np.array([end_id], "<u4"))
+            for i, text in enumerate(part.column("text")):
+                ids = token_ids(encoder, text.as_py() or "", special)
+                ids = np.append(ids, np.array([end_id], "<u4"))
                 for at in range(0, len(ids), capacity):
                     piece = ids[at:at + capacity]
                     row.append(i), start.append(at), length.append(len(piece))
                     pieces.append(piece.tobytes()), total.append(len(ids))
-                if len(pieces) >= 4096:
-                    yield pending()
-                    row, start, length, pieces, total = [], [], [], [], []
-            yield pending()
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(row)), pa.array(start), pa.array(length),
+                 pa.array(pieces, pa.binary()), pa.array(total)], names)
 
     names = ["id", "start", "length", "token_ids", "doc_tokens"]
     schema = (f"id {columns.schema['id'].dataType.simpleString()}, start bigint, length bigint, token_ids binary, "
@@ -166,7 +141,6 @@ def group_count(docs: DataFrame) -> int:
 def packing_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens: the place and the ids' checksum of each piece."""
     docs = load(spark, source_dir, "documents")
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = cut_documents(docs, path).select(
+    pieces = cut_documents(docs, read_ranks(tokenizer_dir)).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(pieces, group_count(docs))

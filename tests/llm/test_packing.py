@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from encore.llm import packing
+from encore.llm.byte_bpe import codec, read_ranks
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -29,12 +30,14 @@ def test_bins_are_first_fit():
             held[first] += size
 
 
-def test_long_texts_have_the_ids_of_the_whole(tokenizer, texts):
+def test_ids_are_those_of_the_tokenizer(tokenizer, texts):
+    encoder = codec(read_ranks())
     odd = ["a  \n  b\x1c c\x85　 d's <|endoftext|> e ", "x" * 500, " " * 300, "\n \n word " * 40]
-    for text in [t or "" for t in texts.values()] + odd:
-        whole = tokenizer.encode(text, add_special_tokens=False).ids
-        for size in (1, 7, 50):
-            assert packing.token_ids(tokenizer, text, size).tolist() == whole
+    every = [t or "" for t in texts.values()] + odd
+    every += [f"{chr(c)}a{chr(c)}{chr(c)} 1{chr(c)}' {chr(c)}" for c in range(0x3100) if not 0xD800 <= c < 0xE000]
+    for text in every:
+        ids = packing.token_ids(encoder, text, packing.SPECIAL).tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def check(rows, texts, tokenizer, capacity):
@@ -68,13 +71,13 @@ def test_job(spark, docs, no_docs, texts, tokenizer, tmp_path):
     rows = rows.collect()
     used = check(rows, texts, tokenizer, 1024)
     assert used <= sum(r.length for r in rows) // 1024 + 2
-    assert packing.pack_pieces(packing.cut_documents(no_docs, PATH), 1).count() == 0
+    assert packing.pack_pieces(packing.cut_documents(no_docs, read_ranks()), 1).count() == 0
 
 
 def test_groups_and_odd_rows(spark, docs):
     """Rows without an id, repeated rows and columns that clash; each group is packed alone."""
     odd = docs.unionAll(docs.limit(3)).unionAll(docs.selectExpr("null", *(f"`{c}`" for c in docs.columns[1:])))
-    pieces = packing.cut_documents(odd, PATH, capacity=64).selectExpr(
+    pieces = packing.cut_documents(odd, read_ranks(), capacity=64).selectExpr(
         "*", "1 as sequence_id", "'x' as `group`", "map('a', 1) as size", "2 as row")
     packed = packing.pack_pieces(pieces, 5, capacity=64)
     assert packed.columns == ["doc_id", "start", "length", "token_ids", "doc_tokens", "group", "size", "row",
