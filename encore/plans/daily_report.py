@@ -21,14 +21,16 @@ REPORT_COLUMNS = [DAY, GENRE, "listen_count", "unique_listeners", "total_listeni
                   "avg_listening_time_per_user"]
 
 
-def attach_top_genres(base: DataFrame, sep: str = ", ", k: int = 5) -> DataFrame:
+def attach_top_genres(base: DataFrame, sep: str = ", ", k: int = 5, per: tuple[str, ...] = (DAY,)) -> DataFrame:
     """Add each day's genre list to every genre row of that day; the NULL day gets NULL.
 
+    ``per`` names the columns that make up one report day, if there is more than one report in ``base``.
+
     The NULL genre takes a rank but is not listed.  Both windows partition by
     day, so they share one shuffle of the per-genre rows.
     """
-    by_count = Window.partitionBy(DAY).orderBy(F.col("listen_count").desc())
-    whole_day = Window.partitionBy(DAY)
+    by_count = Window.partitionBy(*per).orderBy(F.col("listen_count").desc())
+    whole_day = Window.partitionBy(*per)
     ranked = base.withColumn("_genre_rank", F.rank().over(by_count))
     entry = F.when((F.col("_genre_rank") <= k) & F.col(GENRE).isNotNull(),
                    F.struct(F.col("_genre_rank").alias("r"), F.col(GENRE).alias("n")))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from encore import schemas
 from encore.operators import kpis, quality
 from encore.plans.daily_report import daily_report
-from encore.sinks import batches, kpi_store, serving
+from encore.sinks import batches, kpi_history, kpi_store, serving
 from encore.session import checkpoint_root, remove_run_folder, run_folder
 from encore.sources import landing, manifest
 
@@ -75,11 +75,12 @@ def ingest_batch(spark: SparkSession, landing_root: str, processed_root: str, ru
 
 
 def store_report(spark: SparkSession, enriched: DataFrame, store_path: str, run_time: dt.datetime,
-                 rejects_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+                 rejects_path: str | None = None, history_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Compute the daily report on enriched rows and upsert it; returns (store afterwards, rejects).
 
     With ``rejects_path`` the rejected rows are written there (replacing an
-    earlier run's) and read back, so they outlive later runs.
+    earlier run's) and read back, so they outlive later runs.  With
+    ``history_path`` new and changed rows are recorded as versions there.
     """
     checkpoint_root(spark)
     # The report reads its input twice; a narrow copy spares parsing the batch's CSV files a second time.
@@ -89,6 +90,8 @@ def store_report(spark: SparkSession, enriched: DataFrame, store_path: str, run_
     report = daily_report(spark.read.parquet(f"{narrow}/plays")).checkpoint()
     remove_run_folder(spark, narrow)
     store = kpi_store.upsert_store(spark, store_path, serving.serving_rows(report), run_time)
+    if history_path:
+        kpi_history.record_run(spark, history_path, serving.serving_rows(report), run_time)
     rejects = serving.kpi_rejects(report)
     if rejects_path:
         rejects.write.mode("overwrite").parquet(rejects_path)
