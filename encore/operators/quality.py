@@ -54,6 +54,9 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*stats)))
 
 
+REQUIRED_REPORT = "position int, column_name string, present boolean, non_null_rows bigint"
+
+
 def required_columns_report(df: DataFrame, required: list[str]) -> DataFrame:
     """One row per required column, in the required order: present, and its non-NULL row count.
 

@@ -31,6 +31,13 @@ REQUIRED_COLUMNS = ["user_id", "track_id", "listen_time", "track_genre", "create
                     "track_name", "user_name", "artists", "popularity", "user_age", "user_country",
                     "album_name", "explicit"]
 
+# The folder whose files must carry each of them; both keys stand in two folders.
+LANDING_COLUMNS = {
+    "streams": ["user_id", "track_id", "listen_time"],
+    "users": ["user_id", "user_name", "user_age", "user_country", "created_at"],
+    "songs": ["track_id", "track_name", "track_genre", "duration_ms", "artists", "album_name", "popularity",
+              "explicit"]}
+
 DAILY_REPORT = _struct(("created_date", DateType()), ("track_genre", StringType()),
                        ("listen_count", LongType()), ("unique_listeners", LongType()),
                        ("total_listening_time", LongType()), ("avg_listening_time_per_user", DoubleType()),
