@@ -15,6 +15,9 @@ from encore.schemas import CREW
 FALLBACK_NUMBER = 1
 FALLBACK_PEOPLE = [("Halcyon", "Fallback Crew")]
 
+# JSON as the standard has it, without the extensions that Spark reads by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 GREETING = "Hello! :)"
 MESSAGE_MIDDLE = " is currently in space flying on the "
 
@@ -31,22 +34,23 @@ def extract_roster(feeds: DataFrame, fallback_number: int = FALLBACK_NUMBER,
     A poll fails when its status is not 200, its body is NULL or not one
     complete JSON object, a 'number' or 'people' key is missing, or 'people'
     is not an array of objects.  'number' is the JSON integer or a string of
-    digits, else NULL; it is kept even when it disagrees with the list.
+    digits, else NULL; it is kept even when it disagrees with the list.  Of a
+    repeated key the last value counts.
     """
     fallback_people = FALLBACK_PEOPLE if fallback_people is None else fallback_people
     payload = F.col("payload")
-    # Strict parsing of the body as a list's only element; trailing text or a second document fails.
-    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    single = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    people_type = F.schema_of_variant(F.try_variant_get(parsed, "$[0].people", "variant"))
+    # The body must be both a list's only element and an object's only value: cut or trailing text or a second
+    # document fails in one of them.
+    single = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", STRICT)) == 1
+    inside = F.concat(F.lit('{"body":'), payload, F.lit("}"))
+    read = lambda people: F.from_json(inside, f"struct<body:struct<number:string, people:{people}>>", STRICT)["body"]
     keys = F.json_object_keys(payload)  # NULL unless the text starts with a JSON object
-    doc = F.from_json(payload, "struct<number:string, people:array<string>>")
-    raw_people = doc["people"]
+    doc = read("array<string>")
+    raw_people, objects = doc["people"], read("array<map<string,string>>")["people"]
     usable = ((F.col("http_status") == 200) & payload.isNotNull() & keys.isNotNull()
               & F.array_contains(keys, "number") & F.array_contains(keys, "people")
-              & single & raw_people.isNotNull()
-              & ((F.size(raw_people) == 0) | people_type.startswith("ARRAY<OBJECT<"))
-              & F.forall(raw_people, lambda p: p.isNotNull()))
+              & single & (F.size(raw_people) == F.size(objects))
+              & F.forall(objects, lambda p: p.isNotNull()))
     usable = F.coalesce(usable, F.lit(False))
     number = F.when(doc["number"].rlike(r"^-?\d+\z"), doc["number"].try_cast("int"))
     people = F.transform(raw_people, lambda p: F.from_json(p, CREW))

@@ -8,8 +8,8 @@ import pytest
 from encore import schemas
 from encore.plans import daily_run
 from encore.session import run_folder
-from encore.sinks import kpi_store
-from encore.sources import landing, manifest
+from encore.sinks import kpi_history, kpi_store
+from encore.sources import landing, landing_checks, manifest
 
 RUN = dt.datetime(2024, 4, 1, 6, 0, 0)
 
@@ -137,6 +137,74 @@ def test_run_stops_at_a_file_that_is_never_read(spark):
     assert not out.ok and "_late.csv" in out.reason
 
 
+def run(spark, files, **options):
+    return daily_run.daily_run(spark, _land(spark, files), _store(spark), run_folder(spark, "p"),
+                               run_folder(spark, "a"), RUN, **options)
+
+
+@pytest.mark.parametrize("folder, header, missing", [
+    ("streams", "track_id,listen_time\nt1,2024-03-01\n", "user_id"),
+    ("songs", "id,track_name,track_genre,duration_ms,artists,album_name,popularity,explicit\n1,A,pop,1,X,Y,1,True\n",
+     "track_id"),
+    ("users", "user_id,user_name,user_age,user_country\n1,Ann,30,Peru\n", "created_at")])
+def test_each_folder_must_carry_its_own_columns(spark, folder, header, missing):
+    """Keys that are missing on one side, and a column that only another folder has, stop the run without an error."""
+    songs = SONGS_FULL.replace("explicit\n", "explicit,created_at\n").replace("True\n", "True,2024-01-01\n")
+    files = {k: v for k, v in _base_files(songs).items() if f"/{folder}/" not in k}
+    out = run(spark, files | {f"landing/p1/{folder}/x.csv": header})
+    assert not out.ok and out.reason == f"missing required columns: {missing}"
+    assert [r.column_name for r in out.columns_report.collect() if not r.present] == [missing]
+    assert [r.date for r in out.store.collect()] == ["None"]
+
+
+def test_columns_of_other_folders_do_not_hide_required_ones(spark):
+    files = _base_files()
+    files["landing/p1/streams/b.csv"] = ("popularity,user_name,user_id,track_id,listen_time,created_at\n"
+                                         "x,y,1,t2,2024-03-02,1999-01-01\n")
+    plain, out = run(spark, _base_files() | {"landing/p1/streams/b.csv": "user_id,track_id,listen_time\n1,t2,2024-03-02\n"}
+                     ), run(spark, files)
+    assert out.ok and sorted(map(str, out.store.collect())) == sorted(map(str, plain.store.collect()))
+    report = {r.column_name: r.non_null_rows for r in out.columns_report.collect()}
+    assert report["popularity"] == 2 and report["created_at"] == 2
+
+
+def test_incomplete_files_are_set_aside(spark):
+    files, aside = _base_files(), run_folder(spark, "test-aside")
+    files["landing/p1/songs/partial.csv"] = SONGS_PART
+    history = run_folder(spark, "test-run-history") + "/versions"
+    out = run(spark, files, set_aside_root=aside, history_path=history)
+    without = run(spark, _base_files())
+    assert out.ok and sorted(map(str, out.store.collect())) == sorted(map(str, without.store.collect()))
+    (kept,) = spark.read.parquet(f"{aside}/files_{daily_run.stamp_of(RUN)}").collect()
+    assert (kept.path, kept.reason) == ("landing/p1/songs/partial.csv", "missing columns: artists, explicit")
+    assert bytes(kept.content).decode() == SONGS_PART
+    versions = kpi_history.read_history(spark, history).collect()
+    assert {(r.date, r.track_genre) for r in versions} == {(r.date, r.track_genre) for r in out.store.collect()
+                                                           if r.date != "None"}
+
+
+def test_ragged_records(spark):
+    """Short records have only their own fields; what stands beyond the header is left out, whatever other files have."""
+    files = {"landing/p/users/a.csv": 'user_id,user_name\n1\n2,"a, ""b""\nc",x,y\n3,\n4,5" wide,z\n\n',
+             "landing/p/users/wide.csv": "a,b,c,d,e,f\n,,,,,\n"}
+    root = _land(spark, files)
+    got = sorted((r.record_no, r.column_name, r.value) for r in landing.csv_fields(spark, root).collect()
+                 if r.path.endswith("/a.csv"))
+    assert got == [(1, "user_id", "1"), (2, "user_id", "2"), (2, "user_name", 'a, "b"\nc'), (3, "user_id", "3"),
+                   (3, "user_name", None), (4, "user_id", "4"), (4, "user_name", '5" wide')]
+    objects = spark.createDataFrame([(k,) for k in files], "path string")
+    report = {r.path: r for r in landing_checks.landing_validation(
+        spark, objects, landing.find_files(spark, root)).collect()}
+    assert (report["landing/p/users/a.csv"].records, report["landing/p/users/a.csv"].ragged_records) == (4, 3)
+    assert report["landing/p/users/wide.csv"].missing_columns == [
+        "user_id", "user_name", "user_age", "user_country", "created_at"]
+
+
+def test_ingestion_sorts_no_records(spark):
+    enriched, _ = landing.ingest_enriched(spark, _land(spark, _base_files()))
+    assert "Window" not in enriched._jdf.queryExecution().executedPlan().toString()
+
+
 def test_run_stops_when_required_columns_are_missing(spark):
     store = _store(spark)
     before = sorted(map(tuple, kpi_store.read_store(spark, store).collect()), key=str)

@@ -24,6 +24,10 @@ BODIES = [
     (14, 200, "{'number': 1, 'people': []}"),
     (15, 200, '{"number": 1, "people": ["{x"]}'),
     (16, 200, '{"number": " 7 ", "people": []}'),
+    (17, 200, '{"number": 1, "number": 2, "people": []}'),
+    (18, 200, '{"x": {"a": 1, "a": 2}, "number": 3, "people": [{"craft": "A", "name": "B", "name": "C"}]}'),
+    (19, 200, '{"number": 1, "people": "[]"}'),
+    (20, 200, '{"number": 1, "people": []}],['),
 ]
 
 
@@ -34,13 +38,16 @@ def test_extract_rules(spark):
     assert not out[1].used_default and out[1].number == 2
     assert [(p.craft, p.name) for p in out[1].people] == [("A", "Ann"), ("B", None)]
     assert not out[2].used_default and out[2].number == 3 and out[2].people == []
-    for failed in (3, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15):
+    for failed in (3, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15, 19, 20):
         assert out[failed].used_default, failed
         assert out[failed].number == 1
         assert [(p.craft, p.name) for p in out[failed].people] == [("Halcyon", "Fallback Crew")]
     assert not out[16].used_default and out[16].number is None
     assert not out[9].used_default and out[9].number is None
     assert [(p.craft, p.name) for p in out[9].people] == [("Étoile", "Zoë")]
+    # Of a repeated key the last value counts, and a repeat elsewhere doesn't matter.
+    assert not out[17].used_default and out[17].number == 2
+    assert not out[18].used_default and out[18].people[0].name == "C"
     msgs = {(r.fetch_id, r.position): r for r in roster.roster_messages(feeds).collect()}
     assert msgs[(1, 1)].message == "Ann is currently in space flying on the A! Hello! :)"
     assert msgs[(1, 2)].message is None
