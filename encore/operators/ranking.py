@@ -8,7 +8,7 @@ ordered by rank and then by code point, so they are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,14 +24,14 @@ def rank_filter(ranked: DataFrame, k: int, rank_col: str = "rank") -> DataFrame:
 
 
 def collect_names(kept: DataFrame, group_cols: list[str], name_col: str, sep: str, out: str,
-                  rank_col: str = "rank") -> DataFrame:
+                  rank_col: str = "rank", also: tuple[Column, ...] = ()) -> DataFrame:
     """Join each group's non-NULL names, ordered by rank then code point, with ``sep``.
 
-    A group whose names are all NULL gets the empty string.
+    A group whose names are all NULL gets the empty string.  ``also`` holds further aggregates of the same rows.
     """
     entry = F.when(F.col(name_col).isNotNull(), F.struct(F.col(rank_col).alias("r"), F.col(name_col).alias("n")))
     names = F.transform(F.sort_array(F.collect_list(entry)), lambda e: e["n"])
-    return kept.groupBy(*group_cols).agg(F.array_join(names, sep).alias(out))
+    return kept.groupBy(*group_cols).agg(F.array_join(names, sep).alias(out), *also)
 
 
 def top_k_names(counts: DataFrame, partition_cols: list[str], name_col: str, count_col: str, k: int,
