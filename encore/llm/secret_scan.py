@@ -2,9 +2,9 @@
 
 Plain patterns report named assignments, access-key ids and long hex strings.
 Long base64 and hex strings are reported as keys or signed tokens only if
-their structure confirms it: DER sequences whose nested lengths add up, SSH
-key fields that fill the whole value, or a signed token's JSON header that
-names its algorithm.
+their structure confirms it: a private key's layout whose nested lengths add up
+down to the last level, or a signed token's JSON header that names its
+algorithm.  Certificates, public keys and signatures are public and give no span.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ _BASE64 = re.compile(rf"[A-Za-z0-9+/]{{24,}}(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*=
 _HEX_ANY = re.compile(r"[0-9a-fA-F]{48,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
-_SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
 _OPENSSH = b"openssh-key-v1\0"
+_INTEGER, _OCTETS, _OBJECT, _SEQUENCE, _TAGGED = 0x02, 0x04, 0x06, 0x30, (0xA0, 0xA1)
+# Object ids of password-based encryption (PKCS 5 and PKCS 12) start like this.
+_ENCRYPTION = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def der_length(data: bytes, at: int = 0) -> tuple[int, int] | None:
@@ -52,35 +54,63 @@ def der_length(data: bytes, at: int = 0) -> tuple[int, int] | None:
     return begin, begin + size
 
 
-def der_key_size(data: bytes) -> int | None:
-    """Bytes of the DER key that ``data`` starts with: a sequence whose elements fill it exactly."""
-    if data[:1] != b"\x30" or not (outer := der_length(data)) or outer[1] > len(data):
-        return None
-    at, count = outer[0], 0
-    while at < outer[1]:
-        # Integers, bit and octet strings, object ids, nested sequences and tagged fields make up keys.
-        if data[at] not in (0x02, 0x03, 0x04, 0x06, 0x30, 0xA0, 0xA1) or not (inner := der_length(data, at)):
+def _elements(content: bytes) -> list[tuple[int, bytes]] | None:
+    """Tag and content of the DER elements that fill ``content``; None if their lengths don't add up."""
+    found, at = [], 0
+    while at < len(content):
+        inner = der_length(content, at)
+        if not inner or inner[1] > len(content):
             return None
-        at, count = inner[1], count + 1
-    return outer[1] if at == outer[1] and count >= 2 else None
+        found.append((content[at], content[inner[0]:inner[1]]))
+        at = inner[1]
+    return found
+
+
+def _is_private(sequence: bytes) -> bool:
+    """Whether a DER sequence's content is laid out as a private key."""
+    parts = _elements(sequence)
+    if not parts or len(parts) < 2:
+        return False
+    tags, (first, second) = [tag for tag, _ in parts], (parts[0][1], parts[1][1])
+    if tags[0] == _INTEGER and (len(first) != 1 or first[0] > 1):
+        return False  # not a version number
+    if set(tags) == {_INTEGER}:  # version, then RSA's eight numbers or DSA's five
+        return len(parts) in (9, 6) and all(content for _, content in parts)
+    if tags[:2] == [_INTEGER, _OCTETS]:  # an elliptic-curve key: version, number, curve and public point
+        return len(second) >= 16 and all(t in _TAGGED and _elements(c) for t, c in parts[2:])
+    if tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS]:  # version, algorithm and the key in that algorithm's own layout
+        inner = _elements(parts[2][1])
+        return (_names_algorithm(second) and inner is not None and len(inner) == 1 and all(t in _TAGGED for t in tags[3:])
+                and (inner[0][0] in (_INTEGER, _OCTETS) or inner[0][0] == _SEQUENCE and _is_private(inner[0][1])))
+    # An encrypted key: how it was encrypted, and its bytes.
+    return tags == [_SEQUENCE, _OCTETS] and _names_algorithm(first) and _elements(first)[0][1].startswith(_ENCRYPTION)
+
+
+def _names_algorithm(sequence: bytes) -> bool:
+    parts = _elements(sequence)
+    return bool(parts) and parts[0][0] == _OBJECT
 
 
-def _ssh_ends(data: bytes) -> list[int]:
-    """Where each length-prefixed field of an SSH key ends; empty if the first one names no key type."""
-    ends, at = [], 0
-    while at + 4 <= len(data):
-        end = at + 4 + int.from_bytes(data[at:at + 4], "big")
-        if end > len(data) or not ends and not data.startswith(_SSH_TYPES, at + 4):
-            break
-        ends.append(end)
-        at = end
-    return ends
+def der_key_size(data: bytes) -> int | None:
+    """Bytes of the private key in DER that ``data`` starts with, if it does."""
+    if data[:1] != b"\x30" or not (outer := der_length(data)) or outer[1] > len(data):
+        return None
+    return outer[1] if _is_private(data[outer[0]:outer[1]]) else None
 
 
-def ssh_key(data: bytes) -> bool:
-    """Whether data is an SSH key: a private-key container, or length-prefixed fields that fill it."""
-    ends = _ssh_ends(data)
-    return data.startswith(_OPENSSH) or len(ends) >= 2 and ends[-1] == len(data)
+def openssh_key_size(data: bytes) -> int | None:
+    """Bytes of the OpenSSH private key that ``data`` starts with, if it does: cipher, derivation, keys."""
+    if not data.startswith(_OPENSSH):
+        return None
+    at = len(_OPENSSH)
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    count, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+    for _ in range(min(count, len(data)) + 1):  # the public keys, then all private ones together
+        if at + 4 > len(data):
+            return None
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return at if count and at <= len(data) else None
 
 
 def _decoded(packed: str) -> bytes:
@@ -90,31 +120,26 @@ def _decoded(packed: str) -> bytes:
 
 
 def _key_end(text: str, lines: list[tuple[int, int]]) -> int | None:
-    """Where the encoded key that starts with the first of these lines ends, if it is one."""
+    """Where the encoded private key that starts with the first of these lines ends, if it is one."""
     # Letters alone decode too: look at the first bytes before decoding the rest.
     head = _decoded("".join(text[a:b] for a, b in lines[:16]).rstrip("=")[:16])
     outer = der_length(head) if head[:1] == b"\x30" else None
-    if not outer and not head.startswith(_OPENSSH[:12]) and not head.startswith(_SSH_TYPES, 4):
+    if not outer and not head.startswith(_OPENSSH[:12]):
         return None
-    needed, parts, sizes = outer and -(-outer[1] * 4 // 3), [], [0]
-    for start, end in lines:
+    packed = "".join(text[a:b].rstrip("=") for a, b in lines) if not outer else ""
+    size = outer[1] if outer else openssh_key_size(_decoded(packed))
+    needed, parts, total = size and -(-size * 4 // 3), [], 0
+    for start, end in lines if size else ():
         parts.append(text[start:end].rstrip("="))
-        sizes.append(sizes[-1] + len(parts[-1]))
-        if outer and sizes[-1] >= needed:
-            if not der_key_size(_decoded("".join(parts)[:needed])):
+        if total + len(parts[-1]) >= needed:
+            if outer and not der_key_size(_decoded("".join(parts)[:needed])):
                 return None
-            last = start + needed - sizes[-2]
+            last = start + needed - total
             while last < end and text[last] == "=":
                 last += 1
             return last
-    if outer:
-        return None
-    data = _decoded("".join(parts))
-    if data.startswith(_OPENSSH):
-        return lines[-1][1]
-    # Other text may follow on the next lines.
-    ends = set(_ssh_ends(data)[1:])
-    return max((end for (_, end), size in zip(lines, sizes[1:]) if size * 3 // 4 in ends), default=None)
+        total += len(parts[-1])
+    return None
 
 
 def _encoded_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
@@ -128,7 +153,7 @@ def _encoded_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     lines.append((start, end))
     done = 0
     for i, (start, _) in enumerate(lines):
-        if start >= done and text.startswith(("M", "AAAA", "b3Blbn"), start) and (found := _key_end(text, lines[i:])):
+        if start >= done and text.startswith(("M", "b3Blbn"), start) and (found := _key_end(text, lines[i:])):
             yield start, found
             done = found
 
@@ -151,10 +176,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         found += [(start, 3, end) for start, end in _encoded_keys(text, m.start(), m.end())]
     for m in _HEX_ANY.finditer(text):
         data = bytes.fromhex(m[0][:len(m[0]) // 2 * 2])
-        if size := der_key_size(data):
+        if size := der_key_size(data) or openssh_key_size(data):
             found.append((m.start(), 3, m.start() + 2 * size))
-        elif ssh_key(data):
-            found.append((m.start(), 3, m.end()))
     found += [(m.start(), 4, m.end()) for m in _SIGNED.finditer(text) if _signed(m[0])]
     return sorted(found)
 

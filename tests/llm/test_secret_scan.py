@@ -10,9 +10,30 @@ def der(tag, content):
     return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + size) + content
 
 
-# Credentials made up for the test; none was ever valid.
-KEY = base64.b64encode(der(0x30, der(2, b"\0") + der(2, bytes(range(1, 200))) + der(2, b"\1\0\1"))).decode()
-SSH = base64.b64encode(b"\0\0\0\x0bssh-ed25519\0\0\0\x20" + bytes(range(32))).decode()
+# Credentials made up for the test; none was ever valid.  The bytes only have the layout of keys.
+number = lambda size: der(2, bytes(i % 127 + 1 for i in range(size)))
+field = lambda content: len(content).to_bytes(4, "big") + content
+OID = der(6, bytes.fromhex("2a864886f70d010101")) + der(5, b"")
+RSA = der(0x30, der(2, b"\0") + number(128) + der(2, b"\1\0\1") + number(128) + number(64) * 5)
+EC = der(0x30, der(2, b"\1") + der(4, bytes(32)) + der(0xA0, der(6, bytes(8))) + der(0xA1, der(3, bytes(66))))
+PUBLIC_SSH = field(b"ssh-ed25519") + field(bytes(range(32)))
+PRIVATE = {
+    "pkcs1": RSA, "ec": EC, "dsa": der(0x30, der(2, b"\0") + number(20) * 5),
+    "pkcs8": der(0x30, der(2, b"\0") + der(0x30, OID) + der(4, RSA)),
+    "pkcs8 ed25519": der(0x30, der(2, b"\0") + der(0x30, der(6, b"\x2b\x65\x70")) + der(4, der(4, bytes(32)))),
+    "encrypted": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")) + der(0x30, b"")) + der(4, bytes(200))),
+    "openssh": b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4, "big") + field(PUBLIC_SSH)
+               + field(bytes(136))}
+PUBLIC = {
+    "pkcs1 public": der(0x30, number(128) + der(2, b"\1\0\1")),
+    "public key": der(0x30, der(0x30, OID) + der(3, b"\0" + der(0x30, number(128) + der(2, b"\1\0\1")))),
+    "certificate": der(0x30, der(0x30, der(0xA0, der(2, b"\2")) + number(16) + der(0x30, OID) + der(0x30, b""))
+                       + der(0x30, OID) + der(3, b"\0" + bytes(128))),
+    "signature": der(0x30, number(32) + number(32)),
+    "digest": der(0x30, der(0x30, der(6, bytes.fromhex("608648016503040201")) + der(5, b"")) + der(4, bytes(32))),
+    "ssh": PUBLIC_SSH}
+KEY = base64.b64encode(RSA).decode()
+SSH = base64.b64encode(PUBLIC_SSH).decode()
 HEADER = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
 SIGNED = f"{HEADER}.eyJzdWIiOiIxIn0.c2lnbmF0dXJl"
 
@@ -31,11 +52,24 @@ def test_patterns():
 def test_structure_confirms_encoded_keys():
     lines = "\n".join(KEY[i:i + 64] for i in range(0, len(KEY), 64))
     assert kinds(f"a {lines}\nThe end") == [("key", lines)]
-    assert kinds(f"ssh-ed25519 {SSH} me") == [("key", SSH)]
     assert kinds(f"see {SIGNED} there") == [("signed", SIGNED)]
     assert kinds("M" + "wxyz" * 20) == [] and kinds("eyJhYmNkZWZnaA.abc.def") == []
 
 
+def test_only_private_keys_are_secret():
+    for name, data in PRIVATE.items():
+        packed = base64.b64encode(data).decode()
+        lines = "\n".join(packed[i:i + 64] for i in range(0, len(packed), 64))
+        assert kinds(f"{name}\n{lines}\n") == [("key", lines)], name
+        assert ("key", data.hex().upper()) in kinds(f"{data.hex().upper()} {name}"), name
+        for cut in range(len(data)):
+            assert secret_scan.der_key_size(data[:cut]) is None and secret_scan.openssh_key_size(data[:cut]) is None
+    for name, data in PUBLIC.items():
+        packed = base64.b64encode(data).decode()
+        for text in (f"{name}\n{packed}\n", data.hex(), data.hex().upper()):
+            assert "key" not in dict(kinds(text)), name
+
+
 def test_keys_inside_yaml_and_json():
     lines = [KEY[i:i + 64] for i in range(0, len(KEY), 64)]
     for line_break in ("\n    ", "\r\n\t", "\\n", "\\r\\n", "\\\\n"):
@@ -43,7 +77,7 @@ def test_keys_inside_yaml_and_json():
         text = f"key: -----BEGIN PRIVATE KEY-----{line_break}{key}{line_break}-----END PRIVATE KEY-----"
         assert kinds(text) == [("key", key)]
         assert secret_scan.mask_secrets(text) == text.replace(key, secret_scan.MASK)
-    assert kinds(f"ssh-ed25519 {SSH}\n  more") == [("key", SSH)]
+    assert kinds(f"ssh-ed25519 {SSH}\n  more") == []
     assert kinds("x" * 30 + f"\n  {KEY}") == [("key", KEY)]
 
 
