@@ -11,8 +11,10 @@ Equal sets count as one document throughout, so exact copies cost nothing.
 Sets that no token can part are taken as alike.  A large group of look-alikes is
 first dealt into blocks that share a leader, which joins most near copies.
 What is still apart meets on rare shingles: two sets over the threshold always
-share one among the rarest of each, so no link is lost, and no group is ever
-compared pair by pair as a whole, or meets in one task.
+share one among the rarest of each, so no link is lost.  Texts put together from
+the same stock passages have only common ones, on which nearly all pairs would
+meet.  Those branch by minwise tokens once more, in more trees, and meet in
+small nodes; a common shingle only brings together what no token can part.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ NODE_LIMIT = 400
 DEPTH = 4
 # Dealings of a group that is too large for one block; what they join need not meet on rare shingles.
 BLOCK_ROUNDS = 3
+# Trees that part the members of a large group.  A pair at the threshold stays together in a tree with a chance of
+# 0.65 after 4 levels and 0.45 after 10, so it is missed in all of them once in 300,000 or 1,300 times.
+GROUP_TREES = 12
+GROUP_DEPTH = 10
 # Shingles are counted in this many buckets to order them by rarity; any order finds all links.
 RARITY_BUCKETS = 1 << 20
 # A pair's estimate may fall this far below the threshold, about 3.5 standard deviations.
@@ -149,20 +155,25 @@ def _links(groups: DataFrame, key: str, compare: Callable[[pa.RecordBatch], np.n
     return map_arrow(groups.repartition(key).sortWithinPartitions(key), link, f"a {kind}, b {kind}")
 
 
+def _near(group: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """Which pairs of a node look alike by signature, the smaller set being large enough: a square matrix."""
+    signature, size = _signatures(group.column("signature")), group.column("n_shingles").to_numpy()
+    same = np.zeros((len(size), len(size)), np.uint8)
+    for k in range(COORDINATES):
+        same += signature[:, k, None] == signature[None, :, k]
+    fits = np.minimum(size[:, None], size) >= threshold * np.maximum(size[:, None], size)
+    return (same >= (threshold - MARGIN) * COORDINATES) & fits
+
+
 def _alike(threshold: float) -> Callable[[pa.RecordBatch], np.ndarray]:
     """Compare all pairs of a node by signature and set size."""
 
     def compare(group: pa.RecordBatch) -> np.ndarray:
-        signature, size = _signatures(group.column("signature")), group.column("n_shingles").to_numpy()
-        near = np.zeros((len(size), len(size)), np.uint8)
-        for k in range(COORDINATES):
-            near += signature[:, k, None] == signature[None, :, k]
-        near = (near >= (threshold - MARGIN) * COORDINATES) & (size[:, None] >= threshold * size)
-        near |= near.T
+        near = _near(group, threshold)
         np.fill_diagonal(near, True)
-        first = np.arange(len(size))
+        first = np.arange(len(near))
         while True:
-            lower = np.where(near, first, len(size)).min(axis=1)
+            lower = np.where(near, first, len(near)).min(axis=1)
             if (lower == first).all():
                 return first
             first = lower
@@ -251,7 +262,48 @@ def _rare_shingles(members: DataFrame, percent: int, words: int) -> DataFrame:
                                       "size bigint, left bigint")
 
 
-def _far_links(members: DataFrame, links: DataFrame, columns: DataFrame, percent: int, words: int,
+def _alike_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that look alike within a node of (node, id, component, n_shingles, signature), a component apart."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _in_groups(batches, "node"):
+            component = group.column("component").dictionary_encode().indices.to_numpy()
+            pairs = np.nonzero(np.triu(_near(group, threshold) & (component[:, None] != component), 1))
+            if len(pairs[0]):
+                yield pa.RecordBatch.from_arrays([group.column("id").take(pa.array(p)) for p in pairs], ["a", "b"])
+
+    kind = nodes.schema["id"].dataType.simpleString()
+    return map_arrow(nodes.repartition("node").sortWithinPartitions("node"), compare, f"a {kind}, b {kind}")
+
+
+def _meetings(rare: DataFrame, apart: DataFrame, sets: DataFrame, percent: int,
+              folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """Where members of large groups meet: rare shingles, each with the ``place`` in which it counts, and pairs.
+
+    A shingle that few members hold counts in the whole cluster.  Holders of
+    others are branched; those that look alike in a small node are the pairs
+    returned, and a node that stays large is a place for its members' common shingles.
+    """
+    spark = rare.sparkSession
+    holders = rare.groupBy("cluster", "shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > NODE_LIMIT)
+    holders.select("cluster", "shingle").write.parquet(f"{folder}/common")
+    common = spark.read.parquet(f"{folder}/common")
+    everywhere = rare.withColumn("place", F.col("cluster"))
+    if common.isEmpty():
+        return everywhere, None
+    crowded = rare.join(common, ["cluster", "shingle"], "left_semi")
+    roots = apart.join(crowded.select("id").distinct(), "id", "left_semi").join(
+        sets.select("id", "n_shingles", "signature"), "id").select(
+        F.explode(F.transform(F.sequence(F.lit(1), F.lit(GROUP_TREES)), lambda t: F.xxhash64("cluster", t))).alias(
+            "node"), "id", "component", "n_shingles", "signature")
+    small, large = _leaves(roots, GROUP_DEPTH, f"{folder}/group")
+    places = everywhere.join(common, ["cluster", "shingle"], "left_anti")
+    if large is not None:
+        places = places.unionByName(crowded.join(large.select("id", F.col("node").alias("place")).distinct(), "id"))
+    return places, _alike_pairs(small, percent / 100)
+
+
+def _far_links(members: DataFrame, links: DataFrame, columns: DataFrame, sets: DataFrame, percent: int, words: int,
                folder: str) -> DataFrame | None:
     """All links between members (cluster, id) of a cluster that the given links leave in separate components."""
     spark = members.sparkSession
@@ -272,18 +324,20 @@ def _far_links(members: DataFrame, links: DataFrame, columns: DataFrame, percent
         return None
     rare = stored(_rare_shingles(apart.join(columns, "id"), percent, words), "rare")
 
+    places, alike = _meetings(rare, apart, sets, percent, folder)
+
     # The rarest shingle that a linked pair shares has all of their common shingles from there on, in both sets.
     # The smaller set needs fewer of its own, as the other is no smaller.
-    shorter = rare.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size")).alias("x")
-    longer = rare.alias("y")
+    shorter = places.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size")).alias("x")
+    longer = places.alias("y")
     enough = lambda side: (100 + percent) * F.col(f"{side}.left") >= percent * (F.col("x.size") + F.col("y.size"))
-    meet = ((F.col("x.cluster") == F.col("y.cluster")) & (F.col("x.shingle") == F.col("y.shingle"))
+    meet = ((F.col("x.place") == F.col("y.place")) & (F.col("x.shingle") == F.col("y.shingle"))
             & (F.col("x.component") != F.col("y.component")) & (F.col("x.size") <= F.col("y.size"))
             & enough("x") & enough("y"))
-    pairs = stored(reduce(DataFrame.unionByName, [
-        a.join(b, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        for a, b in ((shorter.where("not main"), longer), (shorter.where("main"), longer.where("not main")))
-    ]).distinct(), "pairs")
+    met = [a.join(b, meet).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+           for a, b in ((shorter.where("not main"), longer), (shorter.where("main"), longer.where("not main")))]
+    pairs = stored(reduce(DataFrame.unionByName, met if alike is None else [*met, alike]).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     blocks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / NODE_LIMIT).alias("blocks"))
     block = pairs.join(blocks, "a").select(
         "a", "b", F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("blocks"))).alias("cluster"))
@@ -298,29 +352,34 @@ def _whole(nodes: DataFrame) -> DataFrame:
     return nodes.join(least, "node").select(F.col("id").alias("a"), "b").where("a != b")
 
 
-def _similar_groups(sets: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """Links between sets that look alike in some small node of some tree, or that stay together in a large one."""
-    spark = sets.sparkSession
+def _leaves(roots: DataFrame, depth: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """Branch the trees' roots (node, id, signature and more) until nodes are small; also what is large at the end."""
+    spark = roots.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    roots = sets.select(F.explode(F.sequence(F.lit(1), F.lit(TREES)).cast("array<bigint>")).alias("node"),
-                        "id", "n_shingles", "signature")
-    level, small, whole = stored(branch(roots), "level-0"), [], []
-    for depth in range(1, DEPTH + 1):
+    level, small = stored(branch(roots), "level-0"), []
+    for number in range(1, depth + 1):
         large = stored(level.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > NODE_LIMIT),
-                       f"large-{depth}")
+                       f"large-{number}")
         if large.isEmpty():
-            small.append(level)
-            break
+            return reduce(DataFrame.unionByName, small, level), None
         small.append(level.join(large, "node", "left_anti"))
-        if depth == DEPTH:
-            whole.append(_whole(level.join(large, "node", "left_semi").select("node", "id")))
-        else:
-            level = stored(branch(level.join(large, "node", "left_semi")), f"level-{depth}")
-    return reduce(DataFrame.unionByName, whole, _links(reduce(DataFrame.unionByName, small), "node", _alike(threshold)))
+        rest = level.join(large, "node", "left_semi")
+        if number < depth:
+            level = stored(branch(rest), f"level-{number}")
+    return reduce(DataFrame.unionByName, small), rest
+
+
+def _similar_groups(sets: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """Links between sets that look alike in some small node of some tree, or that stay together in a large one."""
+    roots = sets.select(F.explode(F.sequence(F.lit(1), F.lit(TREES)).cast("array<bigint>")).alias("node"),
+                        "id", "n_shingles", "signature")
+    small, large = _leaves(roots, DEPTH, folder)
+    links = _links(small, "node", _alike(threshold))
+    return links if large is None else links.unionByName(_whole(large.select("node", "id")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -354,7 +413,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     _links(texts, "cluster", _confirmed(percent, words)).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     if not large.isEmpty():
-        far = _far_links(similar.join(large, "cluster", "left_semi"), links, columns, percent, words, folder)
+        far = _far_links(similar.join(large, "cluster", "left_semi"), links, columns, sets, percent, words,
+                         folder)
         links = links if far is None else links.unionByName(far)
     components = connected_components(links)
 
