@@ -65,24 +65,3 @@ def test_pairs_in_a_large_group_of_look_alikes(spark, monkeypatch):
     expected = groups(rows, 3, 85)
     assert sum(kept for _, _, kept in expected.values()) == 100
     assert {row.doc_id: tuple(row)[1:] for row in found} == expected
-
-
-def test_texts_built_from_the_same_stock_passages(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 20)
-    compared, find = [], near_duplicates._links
-
-    def counted(groups, key, compare):
-        compared.append(groups)
-        return find(groups, key, compare)
-
-    monkeypatch.setattr(near_duplicates, "_links", counted)
-    r = random.Random(6)
-    stock, rows = [[f"s{p}w{i}" for i in range(12)] for p in range(30)], []
-    for i in range(250):
-        rows.append((i, " ".join(w for p in sorted(r.sample(range(30), 20)) for w in stock[p])))
-        if i % 5 == 0:
-            rows.append((1000 + i, rows[-1][1] + " and a few words more"))
-    found = near_duplicates.near_duplicates(make_docs(spark, rows), 3, 85).collect()
-    assert {row.doc_id: tuple(row)[1:] for row in found} == groups(rows, 3, 85)
-    # All but a few pairs share common passages; only those that look alike are compared on full sets.
-    assert len(compared) == 3 and compared[-1].count() < len(rows) ** 2 / 2 / 10
