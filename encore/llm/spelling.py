@@ -142,7 +142,8 @@ def near_words(words: DataFrame) -> DataFrame:
     order = gram_order(words)
     a = _postings(words, order, pivots=True).toDF("key", "a", "n_a", "reach_a")
     b = _postings(words, order, pivots=False).toDF("key", "b", "n_b", "reach_b")
-    met = a.join(b, "key").where("reach_a <= reach_b and a != b and levenshtein(a, b, 1) = 1")
+    # Postings are many times the size of the words, by which Spark would judge them and send them to every executor.
+    met = a.hint("merge").join(b, "key").where("reach_a <= reach_b and a != b and levenshtein(a, b, 1) = 1")
     one, other = F.struct(F.col("a").alias("w"), F.col("n_a").alias("n")), F.struct(F.col("b").alias("w"),
                                                                                    F.col("n_b").alias("n"))
     return (met.select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct()
@@ -175,7 +176,8 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", min_letters: int
     best = each_way.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"),
                                         F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     usual = -F.col("best.col1") >= ratio * F.col("n")
-    forms = stored(words.join(best, "word", "left").select(
+    # All joins merge: their tables grow with the vocabulary, and stored words look small because they compress well.
+    forms = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
         F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.col1")).alias("form_n")), "forms")
 
@@ -183,11 +185,11 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", min_letters: int
     links, number = forms.where("form is not null").select("word", F.col("form").alias("root")), 0
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        links = stored(links.join(onward, "root", "left").select(
+        links = stored(links.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")),
             f"roots-{number}")
         if links.where("moved").isEmpty():
             break
         links, number = links.drop("moved"), number + 1
-    return forms.join(links.drop("moved"), "word", "left").select(
+    return forms.join(links.drop("moved").hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

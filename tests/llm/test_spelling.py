@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from encore.llm import spelling
+from encore.session import run_folder
 from tests.llm.conftest import make_docs
 
 
@@ -79,3 +80,13 @@ def test_near_words_always_share_a_key():
 
 def test_no_words(no_docs):
     assert spelling.spelling_variants(no_docs).count() == 0
+
+
+def test_postings_are_not_broadcast(spark):
+    folder = run_folder(spark, "test-words")
+    # Words made up for the test; as a small file they would qualify for a broadcast.
+    spark.createDataFrame([("stone", 9), ("stones", 3), ("stony", 3)], "word string, n bigint").write.parquet(
+        f"{folder}/words")
+    pairs = spelling.near_words(spark.read.parquet(f"{folder}/words"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.a, r.b) for r in pairs.collect()) == [("stone", "stones"), ("stone", "stony")]
