@@ -59,6 +59,12 @@ def _enriched(spark, titles):
 ODD_TITLES = ['Hello, World', 'Say "hi"', 'Line one\nLine two', 'None', '  padded  ', None]
 
 
+def test_batch_takes_less_disk_than_its_text(spark, tmp_path):
+    batches.write_batch(_enriched(spark, ["Golden Tide"] * 2000), str(tmp_path), "1")
+    text = 2000 * len("0,t0,2024-03-01 00:00:00.000000,f.csv,2024-03-01 00:00:00.000000,Golden Tide")
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < text / 4
+
+
 def test_csv_batch_round_trip_and_rewrite(spark):
     root = run_folder(spark, "test-batches")
     df = _enriched(spark, ODD_TITLES)
