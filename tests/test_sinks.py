@@ -2,6 +2,9 @@
 
 import datetime as dt
 import decimal
+import os
+
+from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.session import run_folder
@@ -55,6 +58,11 @@ def _enriched(spark, titles):
     return spark.createDataFrame(rows, schemas.ENRICHED)
 
 
+def _shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {f for top in folders for d, _, names in os.walk(top) for f in names if f.startswith("shuffle_")}
+
+
 # Titles made up for the test: commas, doubled quotes, a newline, the text None, spaces.
 ODD_TITLES = ['Hello, World', 'Say "hi"', 'Line one\nLine two', 'None', '  padded  ', None]
 
@@ -65,6 +73,18 @@ def test_batch_takes_less_disk_than_its_text(spark, tmp_path):
     assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < text / 4
 
 
+def test_sliced_batch_holds_all_rows_and_leaves_no_shuffle_files(spark, tmp_path):
+    rows = _enriched(spark, [f"Title {i}" for i in range(500)])
+    keyed = rows.withColumn("track_id", F.when(F.col("id") % 7 > 0, F.col("track_id")))  # some keys are NULL
+    shuffled = keyed.repartition(3, "user_id")
+    for _ in range(2):  # writing it again replaces it
+        before = _shuffle_files(spark)
+        path = batches.write_batch(shuffled, str(tmp_path), "1", slice_by="track_id")
+        assert _shuffle_files(spark) <= before
+    assert sorted(batches.read_batch(spark, path, schemas.ENRICHED).collect()) == sorted(keyed.collect())
+    assert os.path.exists(f"{path}/_SUCCESS")
+
+
 def test_csv_batch_round_trip_and_rewrite(spark):
     root = run_folder(spark, "test-batches")
     df = _enriched(spark, ODD_TITLES)
