@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from encore import schemas
+from encore.plans.serving_jobs import write_enriched_batch
 from encore.session import run_folder
 from encore.sinks import batches, kpi_store
 
@@ -73,6 +74,23 @@ def test_batch_takes_less_disk_than_its_text(spark, tmp_path):
     assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < text / 4
 
 
+def test_batch_keeps_the_plays_of_a_track_together(spark, tmp_path):
+    # Made-up tables, small enough to be broadcast; plays change track from row to row.
+    plays = [(i % 7, f"t{i % 50}", T0, "f.csv", T0) for i in range(1000)]
+    for name, rows, schema in (("play_events", plays, schemas.PLAY_EVENTS),
+                               ("listeners", [(i, "n", 30, "X", T0) for i in range(7)], schemas.LISTENERS),
+                               ("tracks", [(i, f"t{i}", "a", "pop", 1, "b", "c", 5, True) for i in range(50)],
+                                schemas.TRACKS)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    _, batch = write_enriched_batch(spark, str(tmp_path))
+    files = {}
+    for r in batches.read_batch(spark, batch, schemas.ENRICHED).select("_metadata.file_name", "track_id").collect():
+        files.setdefault(r.file_name, []).append(r.track_id)
+    assert sum(map(len, files.values())) == 1000
+    for tracks in files.values():
+        assert sum(a != b for a, b in zip(tracks, tracks[1:])) == len(set(tracks)) - 1
+
+
 def test_sliced_batch_holds_all_rows_and_leaves_no_shuffle_files(spark, tmp_path):
     rows = _enriched(spark, [f"Title {i}" for i in range(500)])
     keyed = rows.withColumn("track_id", F.when(F.col("id") % 7 > 0, F.col("track_id")))  # some keys are NULL
