@@ -1,6 +1,6 @@
 """Joining plays to listeners and tracks.
 
-All joins are plain left equi-joins with no strategy hint: Spark broadcasts a
+Joins are plain left equi-joins, most with no strategy hint: Spark broadcasts a
 dimension only when its measured size is under ``autoBroadcastJoinThreshold``
 and otherwise sort-merges, with AQE splitting hot keys (the viral track, the
 bot account, the NULL-key rows) across tasks.  Nothing is deduplicated: a
@@ -26,6 +26,29 @@ def enrich_plays(plays: DataFrame, listeners: DataFrame, tracks: DataFrame) -> D
     return joined.select(*[f.name for f in ENRICHED.fields])
 
 
+def hash_if_large(dimension: DataFrame, used: list[str]) -> DataFrame:
+    """``dimension``, joined by hashing if its ``used`` columns are too large for Spark to broadcast.
+
+    A sort-merge join sorts all plays of a popular track in one task.  A hash join
+    passes them on and holds only the task's share of the dimension.
+    """
+    size = int(str(dimension.select(*used)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return dimension.hint("shuffle_hash") if size > limit else dimension
+
+
+def enrich_plays_by_listener(plays: DataFrame, listeners: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The rows of :func:`enrich_plays`, by a plan for KPIs that count listeners.
+
+    Joining listeners last leaves all plays of a listener in one task, so distinct
+    listeners are counted without another shuffle of the plays.  The track's columns
+    go through that join, so use few of them.
+    """
+    joined = (plays.join(hash_if_large(tracks, ["track_id", "track_genre", "duration_ms"]), "track_id", "left")
+              .join(hash_if_large(listeners, ["user_id", "created_at"]), "user_id", "left"))
+    return joined.select(*[f.name for f in ENRICHED.fields])
+
+
 def rename_keys(plays: DataFrame) -> DataFrame:
     """The play table with its keys renamed so both sides' keys survive a join."""
     return plays.withColumnsRenamed({"user_id": "user_id_1", "track_id": "track_id_1"}).select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas, tables
-from encore.operators import kpis, ranking
+from encore.operators import enrich, kpis, ranking
 from encore.operators.kpis import DAY, GENRE, TITLE
 from encore.plans.daily_report import (ENRICHED_PLAYS_SQL_CTE, attach_top_genres, production_kpi_frame)
 
@@ -21,8 +21,13 @@ def _kf(spark: SparkSession, source_dir: str) -> DataFrame:
     return production_kpi_frame(*tables.load_music(spark, source_dir))
 
 
+def _listener_kf(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same rows, by a plan for KPIs that count listeners and leave titles out."""
+    return kpis.kpi_frame(enrich.enrich_plays_by_listener(*tables.load_music(spark, source_dir)))
+
+
 def genre_kpi_base_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.genre_kpi_base(_kf(spark, source_dir))
+    return kpis.genre_kpi_base(_listener_kf(spark, source_dir))
 
 
 def listen_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
