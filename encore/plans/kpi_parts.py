@@ -43,7 +43,7 @@ def total_listening_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_unique_listeners_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.approx_unique_listeners(_kf(spark, source_dir))
+    return kpis.approx_unique_listeners(_listener_kf(spark, source_dir))
 
 
 def song_play_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
