@@ -90,7 +90,7 @@ def attach_top_songs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attach_top_genres_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return attach_top_genres(kpis.genre_kpi_base(_kf(spark, source_dir)))
+    return attach_top_genres(kpis.genre_kpi_base(_listener_kf(spark, source_dir)))
 
 
 def join_metrics_inner(kf: DataFrame) -> DataFrame:
