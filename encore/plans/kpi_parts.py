@@ -118,7 +118,7 @@ def ms_to_seconds_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def guarded_divide_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = kpis.genre_kpi_base(_kf(spark, source_dir))
+    base = kpis.genre_kpi_base(_listener_kf(spark, source_dir))
     divisor = kpis.guarded_divisor(F.col("unique_listeners"))
     return base.select(DAY, GENRE, divisor.alias("divisor"),
                        (F.col("total_listening_time") / divisor / F.lit(1000)).alias("avg_seconds"))
