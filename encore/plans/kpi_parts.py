@@ -101,7 +101,7 @@ def join_metrics_inner(kf: DataFrame) -> DataFrame:
 
 
 def join_metrics_inner_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return join_metrics_inner(_kf(spark, source_dir))
+    return join_metrics_inner(_listener_kf(spark, source_dir))
 
 
 def avg_listening_ms_job(spark: SparkSession, source_dir: str) -> DataFrame:
