@@ -106,7 +106,7 @@ def join_metrics_inner_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_listening_ms_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exploratory average in milliseconds, with no guard against groups without listeners."""
-    joined = join_metrics_inner(_kf(spark, source_dir))
+    joined = join_metrics_inner(_listener_kf(spark, source_dir))
     return joined.withColumn("avg_listening_time_per_user",
                              F.try_divide(F.col("total_listening_time"), F.col("unique_listeners")))
 
