@@ -35,7 +35,7 @@ def listen_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unique_listeners_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.unique_listeners(_kf(spark, source_dir))
+    return kpis.unique_listeners(_listener_kf(spark, source_dir))
 
 
 def total_listening_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
