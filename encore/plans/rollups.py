@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from encore import tables
 from encore.operators import kpis
-from encore.operators.enrich import enrich_plays
+from encore.operators.enrich import enrich_plays_by_listener
 from encore.operators.kpis import DAY, GENRE
 from encore.plans.daily_report import ENRICHED_PLAYS_SQL_CTE
 
@@ -25,7 +25,7 @@ def kpi_rollups(plays: DataFrame, listeners: DataFrame, tracks: DataFrame) -> Da
     Columns outside a level are NULL; within it NULL is a value of its own.
     """
     by = [DAY, GENRE, COUNTRY]
-    finest = enrich_plays(plays, listeners, tracks).groupBy(
+    finest = enrich_plays_by_listener(plays, listeners, tracks).groupBy(
         F.to_date("created_at").alias(DAY), GENRE, COUNTRY, F.col("user_id").alias("listener")).agg(
         F.count("track_id").alias("listens"), F.sum("duration_ms").alias("time"))
     level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in by))
