@@ -54,6 +54,12 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*stats)))
 
 
+def presence(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with each column but ``keys`` reduced to true or NULL, which is all that counting needs."""
+    return df.select(*[F.col(f"`{c}`") if c in keys else F.when(F.col(f"`{c}`").isNotNull(), F.lit(True)).alias(c)
+                       for c in df.columns])
+
+
 REQUIRED_REPORT = "position int, column_name string, present boolean, non_null_rows bigint"
 
 

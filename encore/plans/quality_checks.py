@@ -22,7 +22,8 @@ def profile_enriched_plays_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def required_columns_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    enriched = enrich.enrich_plays(*tables.load_music(spark, source_dir))
+    music = [quality.presence(t, ["user_id", "track_id"]) for t in tables.load_music(spark, source_dir)]
+    enriched = enrich.enrich_plays(*music)
     return quality.required_columns_report(enriched, schemas.REQUIRED_COLUMNS)
 
 
