@@ -14,7 +14,8 @@ def music(spark, tmp_path):
     """Tables with unknown, missing and repeated keys, and the folder that holds them."""
     plays = [(u, t, None, "f.csv", None) for u in (1, 2, 3, None) for t in ("t1", "t1", "t2", "t3", None)]
     listeners = [(1, "A", 30, "X", None), (2, "B", 40, "Y", None), (2, "C", 50, "Y", None)]
-    tracks = [(1, "t1", "One", "rock", 1000, None, None, None, None), (2, "t2", "Two", "pop", None, None, None, 5, True),
+    tracks = [(1, "t1", "One", "rock", 1000, None, None, None, None),
+              (2, "t2", "Two", "pop", None, None, None, 5, True),
               (3, "t2", "Two again", "pop", 2000, None, None, None, None)]
     frames = [spark.createDataFrame(*x) for x in ((plays, PLAY_EVENTS), (listeners, LISTENERS), (tracks, TRACKS))]
     for name, frame in zip(("play_events", "listeners", "tracks"), frames, strict=True):
